@@ -27,6 +27,7 @@ from marketlens.operators.windows import (
     add_volume_features,
     rolling_corr,
 )
+from marketlens.session import materialize
 from marketlens.settings import FEATURE_VERSION, as_utc, days_before
 from marketlens.sources.feed import bars_as_double, ingest_history
 from marketlens.sources.schemas import FEATURE_DECIMALS, FEATURE_DECIMALS_TAIL, FEATURE_LONGS, FEATURES
@@ -99,9 +100,13 @@ def feature_table(bars: DataFrame, listings: DataFrame, peer_links: DataFrame,
 
 
 def load_inputs(spark: SparkSession, root: str, as_of: datetime | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Bars (the default historical load), listings and peer links of a data folder."""
+    """Bars (the default historical load), listings and peer links of a data folder.
+
+    The loaded bars are written once to the shared folder, as the stored bars
+    table they stand for, so that plans joining bars to bars scan them once.
+    """
     listings = read_table(spark, root, "listings")
-    bars = ingest_history(read_table(spark, root, "bar_feed"), listings, as_of)
+    bars = materialize(ingest_history(read_table(spark, root, "bar_feed"), listings, as_of))
     return bars, listings, read_table(spark, root, "peer_links")
 
 
