@@ -216,7 +216,7 @@ def replace_forecasts(ledger: DataFrame, batch: DataFrame) -> DataFrame:
     An empty batch changes nothing and storing the same batch twice equals once.
     """
     keys = batch.select(*REPLACE_KEY).distinct()
-    kept = ledger.join(keys, REPLACE_KEY, "left_anti")
+    kept = ledger.join(keys, REPLACE_KEY, "left_anti").select(*ledger.columns)
     return kept.unionByName(batch.select(*ledger.columns))
 
 
