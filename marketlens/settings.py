@@ -11,7 +11,7 @@ DEFAULT_AS_OF = datetime(2027, 1, 1, tzinfo=UTC)
 FEATURE_VERSION = "v1"
 PRIMARY_SYMBOL = "ORVK.XB"
 BOOSTED_MODEL_NAME = "boosted_close"
-BASELINE_MODEL_NAME = "baseline_sarima"
+BASELINE_MODEL_NAME = "sarima_close"
 
 
 def as_utc(value: datetime | date | str | None, default: datetime = DEFAULT_AS_OF) -> datetime:
