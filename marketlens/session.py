@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,11 +40,14 @@ def shared_dir(spark: SparkSession) -> str:
     Staging tables, streaming checkpoints and saved models live below it, so
     that every executor sees them and a lost executor loses nothing.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the whole cluster")
+        # In local mode the one machine is the whole cluster: use a fresh folder of this run.
+        path = tempfile.mkdtemp(prefix="marketlens-")
+        spark.sparkContext.setCheckpointDir(path)
         path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the whole cluster")
     return path.rstrip("/")
 
 
@@ -52,19 +56,14 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def has_shared_dir(spark: SparkSession) -> bool:
-    return bool(spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())
-
-
 def materialize(df: DataFrame) -> DataFrame:
     """Write a DataFrame once to the shared checkpoint folder and cut its lineage.
 
     Later plans read the written rows instead of recomputing them; a lost
-    executor re-reads them instead of replaying the whole lineage.  Without a
-    shared folder the plan stays lazy.
+    executor re-reads them instead of replaying the whole lineage.
     """
-    if not has_shared_dir(df.sparkSession):
-        return df
-    if not df.sparkSession.sparkContext.getCheckpointDir():
-        df.sparkSession.sparkContext.setCheckpointDir(shared_dir(df.sparkSession))
+    spark = df.sparkSession
+    folder = shared_dir(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(folder)
     return df.checkpoint(eager=True)
