@@ -270,8 +270,8 @@ def run_indicator_series(spark: SparkSession, root: str, as_of=None, days_back:
 
 
 def run_indicator_snapshot(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    bars, listings, peers = load_inputs(spark, root)
-    return indicator_snapshot(load_features(spark, root), bars, as_of)
+    inputs = load_inputs(spark, root)
+    return indicator_snapshot(load_features(spark, root, inputs=inputs), inputs[0], as_of)
 
 
 def run_current_regime(spark: SparkSession, root: str, as_of=None) -> DataFrame:
@@ -291,10 +291,11 @@ def run_regime_breadth(spark: SparkSession, root: str, as_of=None) -> DataFrame:
 
 
 def run_data_freshness(spark: SparkSession, root: str) -> DataFrame:
-    bars, listings, _ = load_inputs(spark, root)
-    return data_freshness(bars, load_features(spark, root), read_table(spark, root, "forecast_ledger"), listings)
+    inputs = load_inputs(spark, root)
+    features = load_features(spark, root, inputs=inputs)
+    return data_freshness(inputs[0], features, read_table(spark, root, "forecast_ledger"), inputs[1])
 
 
 def run_date_overlap(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    bars, _, _ = load_inputs(spark, root)
-    return date_overlap(scan_features(load_features(spark, root), as_of), bars, as_of)
+    inputs = load_inputs(spark, root)
+    return date_overlap(scan_features(load_features(spark, root, inputs=inputs), as_of), inputs[0], as_of)

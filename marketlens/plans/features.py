@@ -111,10 +111,14 @@ def load_inputs(spark: SparkSession, root: str, as_of: datetime | None = None) -
 
 
 def load_features(spark: SparkSession, root: str, as_of: datetime | None = None,
-                  days_back: float | None = None, version: str = FEATURE_VERSION) -> DataFrame:
-    """The stored feature table rebuilt from a data folder (whole history by default)."""
+                  days_back: float | None = None, version: str = FEATURE_VERSION,
+                  inputs: tuple[DataFrame, DataFrame, DataFrame] | None = None) -> DataFrame:
+    """The stored feature table rebuilt from a data folder (whole history by default).
+
+    Pass `inputs` (bars, listings, peer links) when the caller has loaded them already.
+    """
     as_of = as_utc(as_of)
-    bars, listings, peers = load_inputs(spark, root)
+    bars, listings, peers = inputs or load_inputs(spark, root)
     return feature_table(bars, listings, peers, as_of, days_back, version)
 
 
