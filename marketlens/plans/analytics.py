@@ -25,7 +25,7 @@ from marketlens.operators.windows import (
     add_volume_features,
     rolling_corr,
 )
-from marketlens.plans.bars import latest_bar
+from marketlens.plans.bars import BARS_CTE, latest_bar
 from marketlens.plans.features import in_lookback, load_features, load_inputs
 from marketlens.settings import FEATURE_VERSION, as_utc, check_range, days_before
 from marketlens.sources.feed import bars_as_double
@@ -299,3 +299,45 @@ def run_data_freshness(spark: SparkSession, root: str) -> DataFrame:
 def run_date_overlap(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     inputs = load_inputs(spark, root)
     return date_overlap(scan_features(load_features(spark, root, inputs=inputs), as_of), inputs[0], as_of)
+
+
+# ---- DuckDB statements of the window indicators whose arithmetic both engines share ----
+
+_SERIES = """b AS (SELECT symbol, ts, CAST(high AS DOUBLE) AS high, CAST(low AS DOUBLE) AS low,
+                 CAST(close AS DOUBLE) AS close, volume FROM bars)"""
+
+ON_BALANCE_VOLUME_SQL = f"""WITH {BARS_CTE}, {_SERIES}
+SELECT symbol, ts, CAST(sum(CASE WHEN close < prev THEN -volume ELSE volume END)
+                        OVER (PARTITION BY symbol ORDER BY ts ROWS UNBOUNDED PRECEDING) AS BIGINT) AS obv
+FROM (SELECT *, lag(close) OVER (PARTITION BY symbol ORDER BY ts) AS prev FROM b)"""
+
+PRICE_RETURNS_SQL = f"""WITH {BARS_CTE}, {_SERIES},
+r AS (
+  SELECT symbol, ts,
+    CASE WHEN lag(close, 1) OVER w <> 0 THEN close / lag(close, 1) OVER w - 1 END AS returns_1d,
+    CASE WHEN lag(close, 5) OVER w <> 0 THEN close / lag(close, 5) OVER w - 1 END AS returns_5d,
+    CASE WHEN lag(close, 20) OVER w <> 0 THEN close / lag(close, 20) OVER w - 1 END AS returns_20d
+  FROM b WINDOW w AS (PARTITION BY symbol ORDER BY ts)
+)
+SELECT symbol, ts, returns_1d, returns_5d, returns_20d,
+  CASE WHEN count(returns_1d) OVER w20 = 20 THEN stddev_samp(returns_1d) OVER w20 END AS volatility_20d
+FROM r WINDOW w20 AS (PARTITION BY symbol ORDER BY ts ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)"""
+
+VOLUME_FEATURES_SQL = f"""WITH {BARS_CTE}, {_SERIES},
+v AS (
+  SELECT symbol, ts, volume,
+    CASE WHEN count(volume) OVER w20 = 20 THEN avg(CAST(volume AS DOUBLE)) OVER w20 END AS volume_sma_20
+  FROM b WINDOW w20 AS (PARTITION BY symbol ORDER BY ts ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)
+)
+SELECT symbol, ts, volume_sma_20,
+  CASE WHEN volume_sma_20 <> 0 THEN CAST(volume AS DOUBLE) / volume_sma_20 END AS volume_ratio
+FROM v"""
+
+BOLLINGER_BANDS_SQL = f"""WITH {BARS_CTE}, {_SERIES},
+m AS (
+  SELECT symbol, ts,
+    CASE WHEN count(close) OVER w20 = 20 THEN avg(close) OVER w20 END AS mid,
+    CASE WHEN count(close) OVER w20 = 20 THEN stddev_pop(close) OVER w20 END AS sd
+  FROM b WINDOW w20 AS (PARTITION BY symbol ORDER BY ts ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)
+)
+SELECT symbol, ts, mid + 2.0 * sd AS bollinger_upper, mid AS bollinger_middle, mid - 2.0 * sd AS bollinger_lower FROM m"""
