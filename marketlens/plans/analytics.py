@@ -221,31 +221,31 @@ def date_overlap(features: DataFrame, bars: DataFrame, as_of=None) -> DataFrame:
 # ---- entry points over a data folder ---------------------------------------------------
 
 def run_trend_averages(spark: SparkSession, root: str) -> DataFrame:
-    return trend_averages(load_inputs(spark, root)[0])
+    return trend_averages(load_inputs(spark, root, reused=False)[0])
 
 
 def run_rsi_series(spark: SparkSession, root: str) -> DataFrame:
-    return rsi_series(load_inputs(spark, root)[0])
+    return rsi_series(load_inputs(spark, root, reused=False)[0])
 
 
 def run_bollinger_bands(spark: SparkSession, root: str) -> DataFrame:
-    return bollinger_bands(load_inputs(spark, root)[0])
+    return bollinger_bands(load_inputs(spark, root, reused=False)[0])
 
 
 def run_average_true_range(spark: SparkSession, root: str) -> DataFrame:
-    return average_true_range(load_inputs(spark, root)[0])
+    return average_true_range(load_inputs(spark, root, reused=False)[0])
 
 
 def run_on_balance_volume(spark: SparkSession, root: str) -> DataFrame:
-    return on_balance_volume(load_inputs(spark, root)[0])
+    return on_balance_volume(load_inputs(spark, root, reused=False)[0])
 
 
 def run_price_returns(spark: SparkSession, root: str) -> DataFrame:
-    return price_returns(load_inputs(spark, root)[0])
+    return price_returns(load_inputs(spark, root, reused=False)[0])
 
 
 def run_volume_features(spark: SparkSession, root: str) -> DataFrame:
-    return volume_features(load_inputs(spark, root)[0])
+    return volume_features(load_inputs(spark, root, reused=False)[0])
 
 
 def run_index_features(spark: SparkSession, root: str) -> DataFrame:
@@ -258,7 +258,7 @@ def run_peer_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_regime_series(spark: SparkSession, root: str) -> DataFrame:
-    return regime_series(load_inputs(spark, root)[0])
+    return regime_series(load_inputs(spark, root, reused=False)[0])
 
 
 def run_scan_features(spark: SparkSession, root: str, as_of=None, days_back: float = 730) -> DataFrame:

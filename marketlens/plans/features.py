@@ -99,14 +99,18 @@ def feature_table(bars: DataFrame, listings: DataFrame, peer_links: DataFrame,
     return in_lookback(stored_features(frame, version), as_of, days_back)
 
 
-def load_inputs(spark: SparkSession, root: str, as_of: datetime | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
+def load_inputs(spark: SparkSession, root: str, as_of: datetime | None = None,
+                reused: bool = True) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Bars (the default historical load), listings and peer links of a data folder.
 
-    The loaded bars are written once to the shared folder, as the stored bars
-    table they stand for, so that plans joining bars to bars scan them once.
+    With `reused`, the loaded bars are written once to the shared folder, as the
+    stored bars table they stand for, so that plans joining bars to bars scan
+    them once; a plan that reads them once passes False.
     """
     listings = read_table(spark, root, "listings")
-    bars = materialize(ingest_history(read_table(spark, root, "bar_feed"), listings, as_of))
+    bars = ingest_history(read_table(spark, root, "bar_feed"), listings, as_of)
+    if reused:
+        bars = materialize(bars)
     return bars, listings, read_table(spark, root, "peer_links")
 
 

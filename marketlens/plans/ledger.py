@@ -55,6 +55,11 @@ SELECT l.id, l.symbol, l.target_timestamp,
 FROM forecast_ledger l LEFT JOIN hit h ON h.id = l.id"""
 
 
+def due_predictions(ledger: DataFrame, as_of=None) -> DataFrame:
+    """Forecasts of any symbol with no actual price and a target before as_of."""
+    return ledger.where(is_due(as_utc(as_of)))
+
+
 def prediction_accuracy(ledger: DataFrame, as_of=None, days_back: int = 30, symbol: str | None = None,
                         model_name: str | None = None) -> DataFrame:
     """Per (symbol, model) with any ledger row: n, RMSE, MAE, MAPE and hit rate over settled rows in the lookback."""
@@ -327,7 +332,7 @@ def error_quantiles(ledger: DataFrame, accuracy: int = 10000) -> DataFrame:
 
 
 def run_settle_forecasts(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    bars, _, _ = load_inputs(spark, root)
+    bars, _, _ = load_inputs(spark, root, reused=False)
     return settle_forecasts(read_table(spark, root, "forecast_ledger"), bars, as_of)
 
 
@@ -344,7 +349,7 @@ def run_latest_predictions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_upcoming_predictions(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    bars, _, _ = load_inputs(spark, root)
+    bars, _, _ = load_inputs(spark, root, reused=False)
     return upcoming_predictions(read_table(spark, root, "forecast_ledger"), bars, as_of)
 
 
@@ -357,7 +362,7 @@ def run_purge_predictions(spark: SparkSession, root: str, as_of=None) -> DataFra
 
 
 def run_unsettled_forecasts(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    bars, _, _ = load_inputs(spark, root)
+    bars, _, _ = load_inputs(spark, root, reused=False)
     return unsettled_forecasts(read_table(spark, root, "forecast_ledger"), bars, as_of)
 
 
