@@ -39,3 +39,9 @@ def test_ledger_filters_reach_the_scan(spark):
 def test_feed_scan_pushes_the_delivery_cutoff(spark):
     plan = _plan(bars.run_quarantine_bars(spark, data_root("sf0.001")))
     assert "LessThanOrEqual(fetched_at" in plan
+
+
+@pytest.mark.parametrize("run", [ledger.run_upcoming_predictions, bars.run_price_change])
+def test_top_k_is_limited_before_the_shuffle(spark, run):
+    plan = _plan(run(spark, data_root("sf0.001")))
+    assert "WindowGroupLimit" in plan
