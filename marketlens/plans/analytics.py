@@ -341,3 +341,99 @@ m AS (
   FROM b WINDOW w20 AS (PARTITION BY symbol ORDER BY ts ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)
 )
 SELECT symbol, ts, mid + 2.0 * sd AS bollinger_upper, mid AS bollinger_middle, mid - 2.0 * sd AS bollinger_lower FROM m"""
+
+REGIME_SERIES_SQL = f"""WITH {BARS_CTE}, {_SERIES},
+r AS (
+  SELECT symbol, ts,
+    CASE WHEN count(close) OVER w5 = 5 THEN avg(close) OVER w5 END AS s5,
+    CASE WHEN count(close) OVER w20 = 20 THEN avg(close) OVER w20 END AS s20,
+    CASE WHEN count(close) OVER w50 = 50 THEN avg(close) OVER w50 END AS s50,
+    CASE WHEN lag(close) OVER w <> 0 THEN close / lag(close) OVER w - 1 END AS r1
+  FROM b WINDOW w AS (PARTITION BY symbol ORDER BY ts),
+    w5 AS (PARTITION BY symbol ORDER BY ts ROWS BETWEEN 4 PRECEDING AND CURRENT ROW),
+    w20 AS (PARTITION BY symbol ORDER BY ts ROWS BETWEEN 19 PRECEDING AND CURRENT ROW),
+    w50 AS (PARTITION BY symbol ORDER BY ts ROWS BETWEEN 49 PRECEDING AND CURRENT ROW)
+),
+v AS (
+  SELECT *, CASE WHEN count(r1) OVER w20 = 20 THEN stddev_samp(r1) OVER w20 END AS vol
+  FROM r WINDOW w20 AS (PARTITION BY symbol ORDER BY ts ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)
+),
+m AS (
+  SELECT *, CASE WHEN count(vol) OVER w50 = 50 THEN avg(vol) OVER w50 END AS vm,
+         CASE WHEN s50 <> 0 THEN abs(s5 - s50) / s50 END AS strength
+  FROM v WINDOW w50 AS (PARTITION BY symbol ORDER BY ts ROWS BETWEEN 49 PRECEDING AND CURRENT ROW)
+)
+SELECT symbol, ts, strength AS trend_strength,
+  CASE WHEN coalesce(s5 > s20 AND s20 > s50, false) AND coalesce(strength > 0.02, false) THEN 'trending_up'
+       WHEN coalesce(s5 < s20 AND s20 < s50, false) AND coalesce(strength > 0.02, false) THEN 'trending_down'
+       WHEN coalesce(vol > 1.5 * vm, false) THEN 'high_volatility'
+       ELSE 'ranging' END AS regime_classification
+FROM m"""
+
+INDEX_FEATURES_SQL = f"""WITH {BARS_CTE}, {_SERIES},
+s AS (
+  SELECT b.symbol, b.ts, b.close, i.close AS index_close
+  FROM b LEFT JOIN listings l ON l.symbol = b.symbol
+         LEFT JOIN b i ON i.symbol = l.index_symbol AND i.ts = b.ts
+),
+f AS (
+  SELECT *,
+    last_value(index_close IGNORE NULLS) OVER (PARTITION BY symbol ORDER BY ts
+                                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS filled,
+    CASE WHEN lag(close) OVER w <> 0 THEN close / lag(close) OVER w - 1 END AS r1
+  FROM s WINDOW w AS (PARTITION BY symbol ORDER BY ts)
+),
+g AS (
+  SELECT *, CASE WHEN lag(filled) OVER w <> 0 THEN filled / lag(filled) OVER w - 1 END AS ir
+  FROM f WINDOW w AS (PARTITION BY symbol ORDER BY ts)
+),
+p AS (SELECT *, CASE WHEN r1 IS NOT NULL AND ir IS NOT NULL THEN r1 END AS x,
+                CASE WHEN r1 IS NOT NULL AND ir IS NOT NULL THEN ir END AS y FROM g),
+h AS (
+  SELECT symbol, ts, close, index_close, count(x) OVER w20 AS n, covar_samp(x, y) OVER w20 AS cv,
+         stddev_samp(x) OVER w20 AS sx, stddev_samp(y) OVER w20 AS sy,
+         max(x) OVER w20 <> min(x) OVER w20 AND max(y) OVER w20 <> min(y) OVER w20 AS moving
+  FROM p WINDOW w20 AS (PARTITION BY symbol ORDER BY ts ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)
+)
+SELECT symbol, ts, CASE WHEN index_close <> 0 THEN close / index_close END AS relative_strength_sector,
+  CASE WHEN n = 20 AND moving AND sx * sy <> 0 THEN cv / (sx * sy) END AS correlation_index
+FROM h"""
+
+PEER_FEATURES_SQL = f"""WITH {BARS_CTE}, {_SERIES},
+e AS (SELECT DISTINCT symbol, peer FROM peer_links WHERE peer IS NOT NULL),
+pp AS (
+  SELECT s.symbol, e.peer, s.ts, q.close AS pc
+  FROM b s JOIN e ON e.symbol = s.symbol LEFT JOIN b q ON q.symbol = e.peer AND q.ts = s.ts
+),
+pf AS (
+  SELECT *, last_value(pc IGNORE NULLS) OVER (PARTITION BY symbol, peer ORDER BY ts
+                                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS f
+  FROM pp
+),
+pr AS (
+  SELECT symbol, ts, CASE WHEN lag(f) OVER w <> 0 THEN f / lag(f) OVER w - 1 END AS ret
+  FROM pf WINDOW w AS (PARTITION BY symbol, peer ORDER BY ts)
+),
+ap AS (SELECT symbol, ts, avg(ret) AS apr FROM pr GROUP BY symbol, ts),
+traded AS (SELECT DISTINCT symbol FROM bars),
+s AS (
+  SELECT b.symbol, b.ts, b.close,
+         coalesce(l.index_symbol IN (SELECT symbol FROM traded), false) AS has_index,
+         ap.apr
+  FROM b LEFT JOIN listings l ON l.symbol = b.symbol LEFT JOIN ap ON ap.symbol = b.symbol AND ap.ts = b.ts
+),
+g AS (
+  SELECT *, CASE WHEN lag(close) OVER w <> 0 THEN close / lag(close) OVER w - 1 END AS r1
+  FROM s WINDOW w AS (PARTITION BY symbol ORDER BY ts)
+),
+p AS (SELECT *, CASE WHEN r1 IS NOT NULL AND apr IS NOT NULL THEN r1 END AS x,
+                CASE WHEN r1 IS NOT NULL AND apr IS NOT NULL THEN apr END AS y FROM g),
+h AS (
+  SELECT symbol, ts, has_index, apr, count(x) OVER w20 AS n, covar_samp(x, y) OVER w20 AS cv,
+         stddev_samp(x) OVER w20 AS sx, stddev_samp(y) OVER w20 AS sy,
+         max(x) OVER w20 <> min(x) OVER w20 AND max(y) OVER w20 <> min(y) OVER w20 AS moving
+  FROM p WINDOW w20 AS (PARTITION BY symbol ORDER BY ts ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)
+)
+SELECT symbol, ts, CASE WHEN has_index THEN apr END AS avg_peer_return,
+  CASE WHEN has_index AND n = 20 AND moving AND sx * sy <> 0 THEN cv / (sx * sy) END AS correlation_peers
+FROM h"""
