@@ -342,7 +342,7 @@ m AS (
 )
 SELECT symbol, ts, mid + 2.0 * sd AS bollinger_upper, mid AS bollinger_middle, mid - 2.0 * sd AS bollinger_lower FROM m"""
 
-REGIME_SERIES_SQL = f"""WITH {BARS_CTE}, {_SERIES},
+_REGIME_CTE = f"""{BARS_CTE}, {_SERIES},
 r AS (
   SELECT symbol, ts,
     CASE WHEN count(close) OVER w5 = 5 THEN avg(close) OVER w5 END AS s5,
@@ -362,13 +362,39 @@ m AS (
   SELECT *, CASE WHEN count(vol) OVER w50 = 50 THEN avg(vol) OVER w50 END AS vm,
          CASE WHEN s50 <> 0 THEN abs(s5 - s50) / s50 END AS strength
   FROM v WINDOW w50 AS (PARTITION BY symbol ORDER BY ts ROWS BETWEEN 49 PRECEDING AND CURRENT ROW)
+),
+regimes AS (
+  SELECT symbol, ts, strength AS trend_strength, vol AS volatility_20d,
+    CASE WHEN coalesce(s5 > s20 AND s20 > s50, false) AND coalesce(strength > 0.02, false) THEN 'trending_up'
+         WHEN coalesce(s5 < s20 AND s20 < s50, false) AND coalesce(strength > 0.02, false) THEN 'trending_down'
+         WHEN coalesce(vol > 1.5 * vm, false) THEN 'high_volatility'
+         ELSE 'ranging' END AS regime_classification
+  FROM m
+)"""
+
+REGIME_SERIES_SQL = f"""WITH {_REGIME_CTE}
+SELECT symbol, ts, trend_strength, regime_classification FROM regimes"""
+
+CURRENT_REGIME_SQL = f"""WITH {_REGIME_CTE}
+SELECT symbol, ts, regime_classification, TRY_CAST(trend_strength AS DECIMAL(6,4)) AS trend_strength,
+       TRY_CAST(volatility_20d AS DECIMAL(10,6)) AS volatility_20d
+FROM regimes WHERE ts <= TIMESTAMPTZ '2027-01-01 00:00:00+00'
+QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY ts DESC) = 1"""
+
+REGIME_DISTRIBUTION_SQL = f"""WITH {_REGIME_CTE},
+c AS (
+  SELECT symbol, regime_classification AS regime, count(*) AS days FROM regimes
+  WHERE ts BETWEEN TIMESTAMPTZ '2026-12-02 00:00:00+00' AND TIMESTAMPTZ '2027-01-01 00:00:00+00'
+  GROUP BY 1, 2
+)
+SELECT symbol, regime, days, 100.0 * days / sum(days) OVER (PARTITION BY symbol) AS pct FROM c"""
+
+REGIME_BREADTH_SQL = f"""WITH {_REGIME_CTE},
+c AS (
+  SELECT ts, regime_classification AS regime, count(*) AS symbols FROM regimes
+  WHERE ts <= TIMESTAMPTZ '2027-01-01 00:00:00+00' GROUP BY 1, 2
 )
-SELECT symbol, ts, strength AS trend_strength,
-  CASE WHEN coalesce(s5 > s20 AND s20 > s50, false) AND coalesce(strength > 0.02, false) THEN 'trending_up'
-       WHEN coalesce(s5 < s20 AND s20 < s50, false) AND coalesce(strength > 0.02, false) THEN 'trending_down'
-       WHEN coalesce(vol > 1.5 * vm, false) THEN 'high_volatility'
-       ELSE 'ranging' END AS regime_classification
-FROM m"""
+SELECT ts, regime, symbols, CAST(symbols AS DOUBLE) / sum(symbols) OVER (PARTITION BY ts) AS share FROM c"""
 
 INDEX_FEATURES_SQL = f"""WITH {BARS_CTE}, {_SERIES},
 s AS (
