@@ -463,3 +463,108 @@ h AS (
 SELECT symbol, ts, CASE WHEN has_index THEN apr END AS avg_peer_return,
   CASE WHEN has_index AND n = 20 AND moving AND sx * sy <> 0 THEN cv / (sx * sy) END AS correlation_peers
 FROM h"""
+
+_SECTOR_CTE = f"""{BARS_CTE}, {_SERIES},
+edges AS (SELECT DISTINCT symbol, peer FROM peer_links WHERE peer IS NOT NULL),
+peer_rows AS (
+  SELECT s.symbol, e.peer, s.ts, q.close AS pc
+  FROM b s JOIN edges e ON e.symbol = s.symbol LEFT JOIN b q ON q.symbol = e.peer AND q.ts = s.ts
+),
+peer_filled AS (
+  SELECT *, last_value(pc IGNORE NULLS) OVER (PARTITION BY symbol, peer ORDER BY ts
+                                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS f
+  FROM peer_rows
+),
+peer_ret AS (
+  SELECT symbol, ts, CASE WHEN lag(f) OVER w <> 0 THEN f / lag(f) OVER w - 1 END AS ret
+  FROM peer_filled WINDOW w AS (PARTITION BY symbol, peer ORDER BY ts)
+),
+peer_avg AS (SELECT symbol, ts, avg(ret) AS apr FROM peer_ret GROUP BY symbol, ts),
+traded AS (SELECT DISTINCT symbol FROM bars),
+base AS (
+  SELECT b.symbol, b.ts, b.close, i.close AS index_close,
+         coalesce(l.index_symbol IN (SELECT symbol FROM traded), false) AS has_index, pa.apr
+  FROM b LEFT JOIN listings l ON l.symbol = b.symbol
+         LEFT JOIN b i ON i.symbol = l.index_symbol AND i.ts = b.ts
+         LEFT JOIN peer_avg pa ON pa.symbol = b.symbol AND pa.ts = b.ts
+),
+filled AS (
+  SELECT *,
+    last_value(index_close IGNORE NULLS) OVER (PARTITION BY symbol ORDER BY ts
+                                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS fi,
+    CASE WHEN lag(close) OVER w <> 0 THEN close / lag(close) OVER w - 1 END AS r1
+  FROM base WINDOW w AS (PARTITION BY symbol ORDER BY ts)
+),
+rets AS (
+  SELECT *, CASE WHEN lag(fi) OVER w <> 0 THEN fi / lag(fi) OVER w - 1 END AS ir
+  FROM filled WINDOW w AS (PARTITION BY symbol ORDER BY ts)
+),
+pairs AS (
+  SELECT *, CASE WHEN r1 IS NOT NULL AND ir IS NOT NULL THEN r1 END AS xi,
+            CASE WHEN r1 IS NOT NULL AND ir IS NOT NULL THEN ir END AS yi,
+            CASE WHEN r1 IS NOT NULL AND apr IS NOT NULL THEN r1 END AS xp,
+            CASE WHEN r1 IS NOT NULL AND apr IS NOT NULL THEN apr END AS yp
+  FROM rets
+),
+stats AS (
+  SELECT symbol, ts, close, index_close, has_index,
+    count(xi) OVER w20 AS ni, covar_samp(xi, yi) OVER w20 AS cvi, stddev_samp(xi) OVER w20 AS sxi,
+    stddev_samp(yi) OVER w20 AS syi, max(xi) OVER w20 <> min(xi) OVER w20 AND max(yi) OVER w20 <> min(yi) OVER w20 AS mi,
+    count(xp) OVER w20 AS np, covar_samp(xp, yp) OVER w20 AS cvp, stddev_samp(xp) OVER w20 AS sxp,
+    stddev_samp(yp) OVER w20 AS syp, max(xp) OVER w20 <> min(xp) OVER w20 AND max(yp) OVER w20 <> min(yp) OVER w20 AS mp
+  FROM pairs WINDOW w20 AS (PARTITION BY symbol ORDER BY ts ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)
+),
+sector AS (
+  SELECT symbol, ts,
+    TRY_CAST(CASE WHEN index_close <> 0 THEN close / index_close END AS DECIMAL(10,4)) AS relative_strength_sector,
+    TRY_CAST(CASE WHEN ni = 20 AND mi AND sxi * syi <> 0 THEN cvi / (sxi * syi) END AS DECIMAL(6,4)) AS correlation_index,
+    TRY_CAST(CASE WHEN has_index AND np = 20 AND mp AND sxp * syp <> 0 THEN cvp / (sxp * syp) END AS DECIMAL(6,4))
+      AS correlation_peers
+  FROM stats
+)"""
+
+
+def _label_sql(col: str) -> str:
+    v = f"coalesce(CAST({col} AS DOUBLE), 0.0)"
+    return (f"(CASE WHEN abs({v}) > 0.7 THEN 'Strong' WHEN abs({v}) > 0.4 THEN 'Moderate' ELSE 'Weak' END"
+            f" || ' ' || CASE WHEN {v} > 0 THEN 'positive' ELSE 'negative' END)")
+
+
+SECTOR_SUMMARY_SQL = f"""WITH {_SECTOR_CTE},
+agg AS (
+  SELECT symbol,
+    avg(CAST(correlation_index AS DOUBLE)) AS avg_correlation_index,
+    arg_max_null(CAST(correlation_index AS DOUBLE), ts) AS current_correlation_index,
+    avg(CAST(correlation_peers AS DOUBLE)) AS avg_correlation_peers,
+    arg_max_null(CAST(correlation_peers AS DOUBLE), ts) AS current_correlation_peers,
+    avg(CAST(relative_strength_sector AS DOUBLE)) AS avg_relative_strength,
+    arg_max_null(CAST(relative_strength_sector AS DOUBLE), ts) AS current_relative_strength
+  FROM sector
+  WHERE ts BETWEEN TIMESTAMPTZ '2026-10-03 00:00:00+00' AND TIMESTAMPTZ '2027-01-01 00:00:00+00'
+  GROUP BY symbol
+)
+SELECT symbol, avg_correlation_index, current_correlation_index, avg_correlation_peers, current_correlation_peers,
+  avg_relative_strength, current_relative_strength,
+  {_label_sql('current_correlation_index')} AS index_label,
+  {_label_sql('current_correlation_peers')} AS peers_label,
+  CASE WHEN current_relative_strength > avg_relative_strength THEN 'outperforming'
+       WHEN current_relative_strength IS NOT NULL AND avg_relative_strength IS NOT NULL THEN 'underperforming'
+  END AS sector_status
+FROM agg"""
+
+DATA_FRESHNESS_SQL = f"""WITH {BARS_CTE},
+last_bar AS (SELECT symbol, max(ts) AS ts FROM bars GROUP BY symbol)
+SELECT l.symbol, lb.ts AS last_bar_ts, lb.ts AS last_feature_ts,
+  (SELECT max(created_at) FROM forecast_ledger) AS last_forecast_created_at
+FROM listings l LEFT JOIN last_bar lb ON lb.symbol = l.symbol"""
+
+DATE_OVERLAP_SQL = f"""WITH {BARS_CTE},
+newest AS (SELECT symbol, max(ts) AS m FROM bars GROUP BY symbol),
+feat AS (
+  SELECT b.symbol, b.bar_day AS day FROM bars b JOIN newest n ON n.symbol = b.symbol
+  WHERE b.ts >= TIMESTAMPTZ '2025-01-01 00:00:00+00' OR n.m < TIMESTAMPTZ '2025-01-01 00:00:00+00'
+)
+SELECT f.symbol, count(*) AS overlap_dates, min(f.day) AS feature_first, max(f.day) AS feature_last,
+  (SELECT min(bar_day) FROM bars b WHERE b.symbol = f.symbol) AS bar_first,
+  (SELECT max(bar_day) FROM bars b WHERE b.symbol = f.symbol) AS bar_last
+FROM feat f GROUP BY f.symbol"""
