@@ -568,3 +568,164 @@ SELECT f.symbol, count(*) AS overlap_dates, min(f.day) AS feature_first, max(f.d
   (SELECT min(bar_day) FROM bars b WHERE b.symbol = f.symbol) AS bar_first,
   (SELECT max(bar_day) FROM bars b WHERE b.symbol = f.symbol) AS bar_last
 FROM feat f GROUP BY f.symbol"""
+
+
+def _smooth_sql(values: str, alpha: str) -> str:
+    """DuckDB: exponential smoothing seeded with the first value, over a list."""
+    return f"list_reduce({values}, lambda acc, x: (1.0 - {alpha}) * acc + {alpha} * x)"
+
+
+_RECURSIVE_CTE = f"""{BARS_CTE}, {_SERIES},
+numbered AS (
+  SELECT *, row_number() OVER w AS rn, coalesce(close - lag(close) OVER w, 0.0) AS diff,
+    greatest(high - low, coalesce(abs(high - lag(close) OVER w), high - low),
+             coalesce(abs(low - lag(close) OVER w), high - low)) AS tr
+  FROM b WINDOW w AS (PARTITION BY symbol ORDER BY ts)
+),
+lists AS (
+  SELECT *, list(close) OVER upto AS closes,
+    list(CASE WHEN diff > 0 THEN diff ELSE 0.0 END) OVER upto AS gains,
+    list(CASE WHEN diff < 0 THEN -diff ELSE 0.0 END) OVER upto AS losses,
+    avg(tr) OVER first14 AS tr_seed,
+    list(CASE WHEN rn > 14 THEN tr END) OVER upto AS later_tr
+  FROM numbered
+  WINDOW upto AS (PARTITION BY symbol ORDER BY ts ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+    first14 AS (PARTITION BY symbol ORDER BY ts ROWS BETWEEN 13 PRECEDING AND CURRENT ROW)
+),
+smoothed AS (
+  SELECT *,
+    {_smooth_sql('closes', 'CAST(2 AS DOUBLE) / CAST(13 AS DOUBLE)')} AS e12,
+    {_smooth_sql('closes', 'CAST(2 AS DOUBLE) / CAST(27 AS DOUBLE)')} AS e26,
+    {_smooth_sql('gains', 'CAST(1 AS DOUBLE) / CAST(14 AS DOUBLE)')} AS g,
+    {_smooth_sql('losses', 'CAST(1 AS DOUBLE) / CAST(14 AS DOUBLE)')} AS l
+  FROM lists
+),
+seeded AS (
+  SELECT *, first_value(CASE WHEN rn = 14 THEN tr_seed END IGNORE NULLS) OVER w AS atr_seed,
+    list(CASE WHEN rn >= 26 THEN e12 - e26 END) OVER upto AS macd_line
+  FROM smoothed
+  WINDOW w AS (PARTITION BY symbol ORDER BY ts ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+    upto AS (PARTITION BY symbol ORDER BY ts ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+),
+recursive_ind AS (
+  SELECT symbol, ts, rn, e12, e26,
+    CASE WHEN rn >= 26 THEN e12 - e26 END AS macd_raw,
+    CASE WHEN rn >= 26 THEN {_smooth_sql('list_filter(macd_line, lambda x: x IS NOT NULL)', 'CAST(0.2 AS DOUBLE)')} END AS signal_raw,
+    CASE WHEN l = 0 THEN 100.0 ELSE 100.0 - 100.0 / (1.0 + g / l) END AS rsi_raw,
+    CASE WHEN rn < 14 THEN 0.0
+         ELSE list_reduce(list_prepend(atr_seed, list_filter(later_tr, lambda x: x IS NOT NULL)),
+                          lambda acc, x: (1.0 - CAST(1 AS DOUBLE) / CAST(14 AS DOUBLE)) * acc
+                                     + CAST(1 AS DOUBLE) / CAST(14 AS DOUBLE) * x) END AS atr_14
+  FROM seeded
+)"""
+
+TREND_AVERAGES_SQL = f"""WITH {_RECURSIVE_CTE},
+avgs AS (
+  SELECT symbol, ts,
+    CASE WHEN count(close) OVER w5 = 5 THEN avg(close) OVER w5 END AS sma_5,
+    CASE WHEN count(close) OVER w20 = 20 THEN avg(close) OVER w20 END AS sma_20,
+    CASE WHEN count(close) OVER w50 = 50 THEN avg(close) OVER w50 END AS sma_50
+  FROM b WINDOW w5 AS (PARTITION BY symbol ORDER BY ts ROWS BETWEEN 4 PRECEDING AND CURRENT ROW),
+    w20 AS (PARTITION BY symbol ORDER BY ts ROWS BETWEEN 19 PRECEDING AND CURRENT ROW),
+    w50 AS (PARTITION BY symbol ORDER BY ts ROWS BETWEEN 49 PRECEDING AND CURRENT ROW)
+)
+SELECT a.symbol, a.ts, a.sma_5, a.sma_20, a.sma_50,
+  CASE WHEN r.rn >= 12 THEN r.e12 END AS ema_12, CASE WHEN r.rn >= 26 THEN r.e26 END AS ema_26,
+  r.macd_raw AS macd, CASE WHEN r.rn >= 34 THEN r.signal_raw END AS macd_signal,
+  CASE WHEN r.rn >= 34 THEN r.macd_raw - r.signal_raw END AS macd_histogram
+FROM avgs a JOIN recursive_ind r ON r.symbol = a.symbol AND r.ts = a.ts"""
+
+RSI_SERIES_SQL = f"""WITH {_RECURSIVE_CTE}
+SELECT symbol, ts, CASE WHEN rn >= 14 THEN rsi_raw END AS rsi_14 FROM recursive_ind"""
+
+AVERAGE_TRUE_RANGE_SQL = f"""WITH {_RECURSIVE_CTE}
+SELECT symbol, ts, atr_14 FROM recursive_ind"""
+
+_FEATURES_CTE = f"""{_RECURSIVE_CTE.replace(f"{BARS_CTE}, {_SERIES},", "")},
+{_SECTOR_CTE.replace(f"{BARS_CTE}, {_SERIES},", "")},
+{_REGIME_CTE.replace(f"{BARS_CTE}, {_SERIES},", "")},
+rolling AS (
+  SELECT symbol, ts,
+    CASE WHEN count(close) OVER w5 = 5 THEN avg(close) OVER w5 END AS sma_5,
+    CASE WHEN count(close) OVER w20 = 20 THEN avg(close) OVER w20 END AS sma_20,
+    CASE WHEN count(close) OVER w50 = 50 THEN avg(close) OVER w50 END AS sma_50,
+    CASE WHEN count(close) OVER w20 = 20 THEN stddev_pop(close) OVER w20 END AS sd_20,
+    CASE WHEN lag(close, 1) OVER w <> 0 THEN close / lag(close, 1) OVER w - 1 END AS returns_1d,
+    CASE WHEN lag(close, 5) OVER w <> 0 THEN close / lag(close, 5) OVER w - 1 END AS returns_5d,
+    CASE WHEN lag(close, 20) OVER w <> 0 THEN close / lag(close, 20) OVER w - 1 END AS returns_20d,
+    CASE WHEN count(volume) OVER w20 = 20 THEN avg(CAST(volume AS DOUBLE)) OVER w20 END AS volume_sma_20,
+    volume,
+    sum(CASE WHEN close < lag_close THEN -volume ELSE volume END) OVER upto AS obv
+  FROM (SELECT *, lag(close) OVER (PARTITION BY symbol ORDER BY ts) AS lag_close FROM b)
+  WINDOW w AS (PARTITION BY symbol ORDER BY ts),
+    w5 AS (PARTITION BY symbol ORDER BY ts ROWS BETWEEN 4 PRECEDING AND CURRENT ROW),
+    w20 AS (PARTITION BY symbol ORDER BY ts ROWS BETWEEN 19 PRECEDING AND CURRENT ROW),
+    w50 AS (PARTITION BY symbol ORDER BY ts ROWS BETWEEN 49 PRECEDING AND CURRENT ROW),
+    upto AS (PARTITION BY symbol ORDER BY ts ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+),
+stored AS (
+  SELECT k.symbol, k.ts, 'v1' AS feature_version,
+    TRY_CAST(k.sma_5 AS DECIMAL(12,4)) AS sma_5, TRY_CAST(k.sma_20 AS DECIMAL(12,4)) AS sma_20,
+    TRY_CAST(k.sma_50 AS DECIMAL(12,4)) AS sma_50,
+    TRY_CAST(CASE WHEN r.rn >= 12 THEN r.e12 END AS DECIMAL(12,4)) AS ema_12,
+    TRY_CAST(CASE WHEN r.rn >= 26 THEN r.e26 END AS DECIMAL(12,4)) AS ema_26,
+    TRY_CAST(r.macd_raw AS DECIMAL(12,4)) AS macd,
+    TRY_CAST(CASE WHEN r.rn >= 34 THEN r.signal_raw END AS DECIMAL(12,4)) AS macd_signal,
+    TRY_CAST(CASE WHEN r.rn >= 34 THEN r.macd_raw - r.signal_raw END AS DECIMAL(12,4)) AS macd_histogram,
+    TRY_CAST(k.sma_20 + 2.0 * k.sd_20 AS DECIMAL(12,4)) AS bollinger_upper,
+    TRY_CAST(k.sma_20 AS DECIMAL(12,4)) AS bollinger_middle,
+    TRY_CAST(k.sma_20 - 2.0 * k.sd_20 AS DECIMAL(12,4)) AS bollinger_lower,
+    TRY_CAST(r.atr_14 AS DECIMAL(12,4)) AS atr_14,
+    TRY_CAST(CASE WHEN r.rn >= 14 THEN r.rsi_raw END AS DECIMAL(8,4)) AS rsi_14,
+    CAST(k.obv AS BIGINT) AS obv, TRY_CAST(trunc(k.volume_sma_20) AS BIGINT) AS volume_sma_20,
+    TRY_CAST(k.returns_1d AS DECIMAL(10,6)) AS returns_1d, TRY_CAST(k.returns_5d AS DECIMAL(10,6)) AS returns_5d,
+    TRY_CAST(k.returns_20d AS DECIMAL(10,6)) AS returns_20d,
+    TRY_CAST(g.volatility_20d AS DECIMAL(10,6)) AS volatility_20d,
+    TRY_CAST(CASE WHEN k.volume_sma_20 <> 0 THEN CAST(k.volume AS DOUBLE) / k.volume_sma_20 END AS DECIMAL(10,4))
+      AS volume_ratio,
+    x.relative_strength_sector, x.correlation_index, x.correlation_peers,
+    TRY_CAST(g.trend_strength AS DECIMAL(6,4)) AS trend_strength, g.regime_classification
+  FROM rolling k JOIN recursive_ind r ON r.symbol = k.symbol AND r.ts = k.ts
+    JOIN sector x ON x.symbol = k.symbol AND x.ts = k.ts
+    JOIN regimes g ON g.symbol = k.symbol AND g.ts = k.ts
+)"""
+
+FEATURE_TABLE_SQL = f"""WITH {BARS_CTE}, {_SERIES}, {_FEATURES_CTE}
+SELECT * FROM stored
+WHERE ts BETWEEN TIMESTAMPTZ '2026-01-01 00:00:00+00' AND TIMESTAMPTZ '2027-01-01 00:00:00+00'"""
+
+SCAN_FEATURES_SQL = f"""WITH {BARS_CTE}, {_SERIES}, {_FEATURES_CTE},
+newest AS (SELECT symbol, max(ts) AS m FROM stored GROUP BY symbol)
+SELECT s.* FROM stored s JOIN newest n ON n.symbol = s.symbol
+WHERE s.ts <= TIMESTAMPTZ '2027-01-01 00:00:00+00'
+  AND (s.ts >= TIMESTAMPTZ '2025-01-01 00:00:00+00' OR n.m < TIMESTAMPTZ '2025-01-01 00:00:00+00')"""
+
+INDICATOR_SERIES_SQL = f"""WITH {BARS_CTE}, {_SERIES}, {_FEATURES_CTE}
+SELECT symbol, ts, sma_5, sma_20, sma_50, ema_12, rsi_14, macd, macd_signal, macd_histogram,
+       bollinger_upper, bollinger_middle, bollinger_lower
+FROM stored WHERE ts BETWEEN TIMESTAMPTZ '2026-12-02 00:00:00+00' AND TIMESTAMPTZ '2027-01-01 00:00:00+00'"""
+
+INDICATOR_SNAPSHOT_SQL = f"""WITH {BARS_CTE}, {_SERIES}, {_FEATURES_CTE},
+snap AS (
+  SELECT * FROM stored WHERE ts BETWEEN TIMESTAMPTZ '2026-12-02 00:00:00+00' AND TIMESTAMPTZ '2027-01-01 00:00:00+00'
+  QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY ts DESC) = 1
+),
+cur AS (
+  SELECT symbol, close AS current_price FROM bars WHERE ts <= TIMESTAMPTZ '2027-01-01 00:00:00+00'
+  QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY ts DESC) = 1
+)
+SELECT s.symbol, s.ts, c.current_price, s.rsi_14, s.macd, s.macd_signal, s.bollinger_upper, s.bollinger_lower,
+  CASE WHEN s.rsi_14 > 70 THEN 'overbought' WHEN s.rsi_14 < 30 THEN 'oversold'
+       WHEN s.rsi_14 IS NOT NULL THEN 'neutral' END AS rsi_signal,
+  CASE WHEN s.macd > s.macd_signal THEN 'bullish'
+       WHEN s.macd IS NOT NULL AND s.macd_signal IS NOT NULL THEN 'bearish' END AS macd_trend,
+  CASE WHEN c.current_price IS NULL OR s.bollinger_upper IS NULL OR s.bollinger_lower IS NULL THEN NULL
+       WHEN c.current_price > s.bollinger_upper THEN 'overbought'
+       WHEN c.current_price < s.bollinger_lower THEN 'oversold' ELSE 'neutral' END AS bollinger_signal,
+  CASE WHEN c.current_price > s.sma_5 THEN 'Above'
+       WHEN c.current_price IS NOT NULL AND s.sma_5 IS NOT NULL THEN 'Below' END AS sma_5_position,
+  CASE WHEN c.current_price > s.sma_20 THEN 'Above'
+       WHEN c.current_price IS NOT NULL AND s.sma_20 IS NOT NULL THEN 'Below' END AS sma_20_position,
+  CASE WHEN c.current_price > s.sma_50 THEN 'Above'
+       WHEN c.current_price IS NOT NULL AND s.sma_50 IS NOT NULL THEN 'Below' END AS sma_50_position
+FROM snap s LEFT JOIN cur c ON c.symbol = s.symbol"""
