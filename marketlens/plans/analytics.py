@@ -303,15 +303,15 @@ def run_date_overlap(spark: SparkSession, root: str, as_of=None) -> DataFrame:
 
 # ---- DuckDB statements of the window indicators whose arithmetic both engines share ----
 
-_SERIES = """b AS (SELECT symbol, ts, CAST(high AS DOUBLE) AS high, CAST(low AS DOUBLE) AS low,
+SERIES_CTE = """b AS (SELECT symbol, ts, CAST(high AS DOUBLE) AS high, CAST(low AS DOUBLE) AS low,
                  CAST(close AS DOUBLE) AS close, volume FROM bars)"""
 
-ON_BALANCE_VOLUME_SQL = f"""WITH {BARS_CTE}, {_SERIES}
+ON_BALANCE_VOLUME_SQL = f"""WITH {BARS_CTE}, {SERIES_CTE}
 SELECT symbol, ts, CAST(sum(CASE WHEN close < prev THEN -volume ELSE volume END)
                         OVER (PARTITION BY symbol ORDER BY ts ROWS UNBOUNDED PRECEDING) AS BIGINT) AS obv
 FROM (SELECT *, lag(close) OVER (PARTITION BY symbol ORDER BY ts) AS prev FROM b)"""
 
-PRICE_RETURNS_SQL = f"""WITH {BARS_CTE}, {_SERIES},
+PRICE_RETURNS_SQL = f"""WITH {BARS_CTE}, {SERIES_CTE},
 r AS (
   SELECT symbol, ts,
     CASE WHEN lag(close, 1) OVER w <> 0 THEN close / lag(close, 1) OVER w - 1 END AS returns_1d,
@@ -323,7 +323,7 @@ SELECT symbol, ts, returns_1d, returns_5d, returns_20d,
   CASE WHEN count(returns_1d) OVER w20 = 20 THEN stddev_samp(returns_1d) OVER w20 END AS volatility_20d
 FROM r WINDOW w20 AS (PARTITION BY symbol ORDER BY ts ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)"""
 
-VOLUME_FEATURES_SQL = f"""WITH {BARS_CTE}, {_SERIES},
+VOLUME_FEATURES_SQL = f"""WITH {BARS_CTE}, {SERIES_CTE},
 v AS (
   SELECT symbol, ts, volume,
     CASE WHEN count(volume) OVER w20 = 20 THEN avg(CAST(volume AS DOUBLE)) OVER w20 END AS volume_sma_20
@@ -333,7 +333,7 @@ SELECT symbol, ts, volume_sma_20,
   CASE WHEN volume_sma_20 <> 0 THEN CAST(volume AS DOUBLE) / volume_sma_20 END AS volume_ratio
 FROM v"""
 
-BOLLINGER_BANDS_SQL = f"""WITH {BARS_CTE}, {_SERIES},
+BOLLINGER_BANDS_SQL = f"""WITH {BARS_CTE}, {SERIES_CTE},
 m AS (
   SELECT symbol, ts,
     CASE WHEN count(close) OVER w20 = 20 THEN avg(close) OVER w20 END AS mid,
@@ -342,7 +342,7 @@ m AS (
 )
 SELECT symbol, ts, mid + 2.0 * sd AS bollinger_upper, mid AS bollinger_middle, mid - 2.0 * sd AS bollinger_lower FROM m"""
 
-_REGIME_CTE = f"""{BARS_CTE}, {_SERIES},
+_REGIME_CTE = f"""{BARS_CTE}, {SERIES_CTE},
 r AS (
   SELECT symbol, ts,
     CASE WHEN count(close) OVER w5 = 5 THEN avg(close) OVER w5 END AS s5,
@@ -396,7 +396,7 @@ c AS (
 )
 SELECT ts, regime, symbols, CAST(symbols AS DOUBLE) / sum(symbols) OVER (PARTITION BY ts) AS share FROM c"""
 
-INDEX_FEATURES_SQL = f"""WITH {BARS_CTE}, {_SERIES},
+INDEX_FEATURES_SQL = f"""WITH {BARS_CTE}, {SERIES_CTE},
 s AS (
   SELECT b.symbol, b.ts, b.close, i.close AS index_close
   FROM b LEFT JOIN listings l ON l.symbol = b.symbol
@@ -425,7 +425,7 @@ SELECT symbol, ts, CASE WHEN index_close <> 0 THEN close / index_close END AS re
   CASE WHEN n = 20 AND moving AND sx * sy <> 0 THEN cv / (sx * sy) END AS correlation_index
 FROM h"""
 
-PEER_FEATURES_SQL = f"""WITH {BARS_CTE}, {_SERIES},
+PEER_FEATURES_SQL = f"""WITH {BARS_CTE}, {SERIES_CTE},
 e AS (SELECT DISTINCT symbol, peer FROM peer_links WHERE peer IS NOT NULL),
 pp AS (
   SELECT s.symbol, e.peer, s.ts, q.close AS pc
@@ -464,7 +464,7 @@ SELECT symbol, ts, CASE WHEN has_index THEN apr END AS avg_peer_return,
   CASE WHEN has_index AND n = 20 AND moving AND sx * sy <> 0 THEN cv / (sx * sy) END AS correlation_peers
 FROM h"""
 
-_SECTOR_CTE = f"""{BARS_CTE}, {_SERIES},
+_SECTOR_CTE = f"""{BARS_CTE}, {SERIES_CTE},
 edges AS (SELECT DISTINCT symbol, peer FROM peer_links WHERE peer IS NOT NULL),
 peer_rows AS (
   SELECT s.symbol, e.peer, s.ts, q.close AS pc
@@ -575,7 +575,7 @@ def _smooth_sql(values: str, alpha: str) -> str:
     return f"list_reduce({values}, lambda acc, x: (1.0 - {alpha}) * acc + {alpha} * x)"
 
 
-_RECURSIVE_CTE = f"""{BARS_CTE}, {_SERIES},
+_RECURSIVE_CTE = f"""{BARS_CTE}, {SERIES_CTE},
 numbered AS (
   SELECT *, row_number() OVER w AS rn, coalesce(close - lag(close) OVER w, 0.0) AS diff,
     greatest(high - low, coalesce(abs(high - lag(close) OVER w), high - low),
@@ -641,9 +641,9 @@ SELECT symbol, ts, CASE WHEN rn >= 14 THEN rsi_raw END AS rsi_14 FROM recursive_
 AVERAGE_TRUE_RANGE_SQL = f"""WITH {_RECURSIVE_CTE}
 SELECT symbol, ts, atr_14 FROM recursive_ind"""
 
-_FEATURES_CTE = f"""{_RECURSIVE_CTE.replace(f"{BARS_CTE}, {_SERIES},", "")},
-{_SECTOR_CTE.replace(f"{BARS_CTE}, {_SERIES},", "")},
-{_REGIME_CTE.replace(f"{BARS_CTE}, {_SERIES},", "")},
+STORED_FEATURES_CTE = f"""{_RECURSIVE_CTE.replace(f"{BARS_CTE}, {SERIES_CTE},", "")},
+{_SECTOR_CTE.replace(f"{BARS_CTE}, {SERIES_CTE},", "")},
+{_REGIME_CTE.replace(f"{BARS_CTE}, {SERIES_CTE},", "")},
 rolling AS (
   SELECT symbol, ts,
     CASE WHEN count(close) OVER w5 = 5 THEN avg(close) OVER w5 END AS sma_5,
@@ -690,22 +690,22 @@ stored AS (
     JOIN regimes g ON g.symbol = k.symbol AND g.ts = k.ts
 )"""
 
-FEATURE_TABLE_SQL = f"""WITH {BARS_CTE}, {_SERIES}, {_FEATURES_CTE}
+FEATURE_TABLE_SQL = f"""WITH {BARS_CTE}, {SERIES_CTE}, {STORED_FEATURES_CTE}
 SELECT * FROM stored
 WHERE ts BETWEEN TIMESTAMPTZ '2026-01-01 00:00:00+00' AND TIMESTAMPTZ '2027-01-01 00:00:00+00'"""
 
-SCAN_FEATURES_SQL = f"""WITH {BARS_CTE}, {_SERIES}, {_FEATURES_CTE},
+SCAN_FEATURES_SQL = f"""WITH {BARS_CTE}, {SERIES_CTE}, {STORED_FEATURES_CTE},
 newest AS (SELECT symbol, max(ts) AS m FROM stored GROUP BY symbol)
 SELECT s.* FROM stored s JOIN newest n ON n.symbol = s.symbol
 WHERE s.ts <= TIMESTAMPTZ '2027-01-01 00:00:00+00'
   AND (s.ts >= TIMESTAMPTZ '2025-01-01 00:00:00+00' OR n.m < TIMESTAMPTZ '2025-01-01 00:00:00+00')"""
 
-INDICATOR_SERIES_SQL = f"""WITH {BARS_CTE}, {_SERIES}, {_FEATURES_CTE}
+INDICATOR_SERIES_SQL = f"""WITH {BARS_CTE}, {SERIES_CTE}, {STORED_FEATURES_CTE}
 SELECT symbol, ts, sma_5, sma_20, sma_50, ema_12, rsi_14, macd, macd_signal, macd_histogram,
        bollinger_upper, bollinger_middle, bollinger_lower
 FROM stored WHERE ts BETWEEN TIMESTAMPTZ '2026-12-02 00:00:00+00' AND TIMESTAMPTZ '2027-01-01 00:00:00+00'"""
 
-INDICATOR_SNAPSHOT_SQL = f"""WITH {BARS_CTE}, {_SERIES}, {_FEATURES_CTE},
+INDICATOR_SNAPSHOT_SQL = f"""WITH {BARS_CTE}, {SERIES_CTE}, {STORED_FEATURES_CTE},
 snap AS (
   SELECT * FROM stored WHERE ts BETWEEN TIMESTAMPTZ '2026-12-02 00:00:00+00' AND TIMESTAMPTZ '2027-01-01 00:00:00+00'
   QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY ts DESC) = 1
