@@ -266,39 +266,45 @@ def run_scan_features(spark: SparkSession, root: str, as_of=None, days_back: flo
 
 
 def run_indicator_series(spark: SparkSession, root: str, as_of=None, days_back: int = 30) -> DataFrame:
-    return indicator_series(load_features(spark, root), as_of, days_back)
+    cols = ["sma_5", "sma_20", "sma_50", "ema_12", "rsi_14", "macd", "macd_signal", "macd_histogram",
+            "bollinger_upper", "bollinger_middle", "bollinger_lower"]
+    return indicator_series(load_features(spark, root, columns=cols), as_of, days_back)
 
 
 def run_indicator_snapshot(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     inputs = load_inputs(spark, root)
-    return indicator_snapshot(load_features(spark, root, inputs=inputs), inputs[0], as_of)
+    cols = ["rsi_14", "macd", "macd_signal", "bollinger_upper", "bollinger_lower", "sma_5", "sma_20", "sma_50"]
+    return indicator_snapshot(load_features(spark, root, inputs=inputs, columns=cols), inputs[0], as_of)
 
 
 def run_current_regime(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    return current_regime(load_features(spark, root), as_of)
+    cols = ["regime_classification", "trend_strength", "volatility_20d"]
+    return current_regime(load_features(spark, root, columns=cols), as_of)
 
 
 def run_regime_distribution(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    return regime_distribution(load_features(spark, root), as_of)
+    return regime_distribution(load_features(spark, root, columns=["regime_classification"]), as_of)
 
 
 def run_sector_summary(spark: SparkSession, root: str, as_of=None, days_back: int = 90) -> DataFrame:
-    return sector_summary(load_features(spark, root), as_of, days_back)
+    cols = ["correlation_index", "correlation_peers", "relative_strength_sector"]
+    return sector_summary(load_features(spark, root, columns=cols), as_of, days_back)
 
 
 def run_regime_breadth(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    return regime_breadth(load_features(spark, root), as_of)
+    return regime_breadth(load_features(spark, root, columns=["regime_classification"]), as_of)
 
 
 def run_data_freshness(spark: SparkSession, root: str) -> DataFrame:
     inputs = load_inputs(spark, root)
-    features = load_features(spark, root, inputs=inputs)
+    features = load_features(spark, root, inputs=inputs, columns=["regime_classification"])
     return data_freshness(inputs[0], features, read_table(spark, root, "forecast_ledger"), inputs[1])
 
 
 def run_date_overlap(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     inputs = load_inputs(spark, root)
-    return date_overlap(scan_features(load_features(spark, root, inputs=inputs), as_of), inputs[0], as_of)
+    features = load_features(spark, root, inputs=inputs, columns=["regime_classification"])
+    return date_overlap(scan_features(features, as_of), inputs[0], as_of)
 
 
 # ---- DuckDB statements of the window indicators whose arithmetic both engines share ----

@@ -46,39 +46,58 @@ def technical_frame(bars: DataFrame) -> DataFrame:
     return add_recurrences(df)
 
 
+RECURSIVE = {"ema_12", "ema_26", "macd", "macd_signal", "macd_histogram", "rsi_14", "atr_14"}
+SECTOR = {"relative_strength_sector", "correlation_index", "correlation_peers"}
+
+
 def feature_frame(bars: DataFrame, listings: DataFrame, peer_links: DataFrame,
-                  with_peers: bool = True) -> DataFrame:
-    """Every feature as a double, plus avg_peer_return, for every bar of every symbol."""
+                  with_peers: bool = True, columns: list[str] | None = None) -> DataFrame:
+    """Features as doubles, plus avg_peer_return, for every bar of every symbol.
+
+    `columns` names the features a caller needs; the sector joins and the
+    recurrence pass run only when one of their features is needed, since
+    column pruning cannot reach through the grouped pandas pass.
+    """
+    need = set(columns or FEATURE_COLUMNS)
+    sector = bool(need & SECTOR)
     base = bars_as_double(bars)
-    df = with_index_close(base, listings, base)
-    if with_peers:
-        df = df.join(peer_mean_return(base, peer_links, base), ["symbol", "ts"], "left")
-    else:
-        df = df.withColumn("avg_peer_return", F.lit(None).cast("double"))
+    df = base
+    if sector:
+        df = with_index_close(base, listings, base)
+        if with_peers and "correlation_peers" in need:
+            df = df.join(peer_mean_return(base, peer_links, base), ["symbol", "ts"], "left")
+        else:
+            df = df.withColumn("avg_peer_return", F.lit(None).cast("double"))
     df = add_returns(add_moving_averages(df))
     df = add_true_range(add_obv(add_volume_features(df)))
     df = add_regime(df)
-    has_index = F.col("has_index_data")
-    df = df.withColumns({
-        "relative_strength_sector": F.try_divide(F.col("close"), F.col("index_close")),
-        "_index_return": index_return(),
-    })
-    df = df.withColumns({
-        "correlation_index": rolling_corr(F.col("returns_1d"), F.col("_index_return"), 20),
-        "avg_peer_return": F.when(has_index, F.col("avg_peer_return")),
-    })
-    df = df.withColumn("correlation_peers",
-                       F.when(has_index, rolling_corr(F.col("returns_1d"), F.col("avg_peer_return"), 20)))
-    return add_recurrences(df.drop("_index_return"))
-
-
-def stored_features(frame: DataFrame, version: str = FEATURE_VERSION) -> DataFrame:
+    if sector:
+        has_index = F.col("has_index_data")
+        df = df.withColumns({
+            "relative_strength_sector": F.try_divide(F.col("close"), F.col("index_close")),
+            "_index_return": index_return(),
+        })
+        df = df.withColumns({
+            "correlation_index": rolling_corr(F.col("returns_1d"), F.col("_index_return"), 20),
+            "avg_peer_return": F.when(has_index, F.col("avg_peer_return")),
+        })
+        df = df.withColumn("correlation_peers",
+                           F.when(has_index, rolling_corr(F.col("returns_1d"), F.col("avg_peer_return"), 20)))
+        df = df.drop("_index_return")
+    if need & RECURSIVE:
+        df = add_recurrences(df)
+    return df
+
+
+def stored_features(frame: DataFrame, version: str = FEATURE_VERSION, columns: list[str] | None = None) -> DataFrame:
     """Typed feature rows: decimals rounded half up to their scale, obv and mean volume truncated."""
+    need = set(columns or FEATURE_COLUMNS)
     cols = [F.col("symbol"), F.col("ts"), F.lit(version).alias("feature_version")]
-    cols += [to_decimal(F.col(n), p, s).alias(n) for n, p, s in FEATURE_DECIMALS]
-    cols += [truncate_long(F.col(n)).alias(n) for n in FEATURE_LONGS]
-    cols += [to_decimal(F.col(n), p, s).alias(n) for n, p, s in FEATURE_DECIMALS_TAIL]
-    cols += [F.col("regime_classification")]
+    cols += [to_decimal(F.col(n), p, s).alias(n) for n, p, s in FEATURE_DECIMALS if n in need]
+    cols += [truncate_long(F.col(n)).alias(n) for n in FEATURE_LONGS if n in need]
+    cols += [to_decimal(F.col(n), p, s).alias(n) for n, p, s in FEATURE_DECIMALS_TAIL if n in need]
+    if "regime_classification" in need:
+        cols += [F.col("regime_classification")]
     return frame.select(*cols)
 
 
@@ -92,11 +111,14 @@ def in_lookback(df: DataFrame, as_of: datetime, days_back: float | None, column:
 
 def feature_table(bars: DataFrame, listings: DataFrame, peer_links: DataFrame,
                   as_of: datetime | str | None = None, days_back: float | None = 365,
-                  version: str = FEATURE_VERSION) -> DataFrame:
-    """Stored feature rows of bars within the lookback, computed from full history."""
+                  version: str = FEATURE_VERSION, columns: list[str] | None = None) -> DataFrame:
+    """Stored feature rows of bars within the lookback, computed from full history.
+
+    `columns` limits the result to some features (all by default).
+    """
     as_of = as_utc(as_of)
-    frame = feature_frame(bars, listings, peer_links)
-    return in_lookback(stored_features(frame, version), as_of, days_back)
+    frame = feature_frame(bars, listings, peer_links, columns=columns)
+    return in_lookback(stored_features(frame, version, columns), as_of, days_back)
 
 
 def load_inputs(spark: SparkSession, root: str, as_of: datetime | None = None,
@@ -116,14 +138,16 @@ def load_inputs(spark: SparkSession, root: str, as_of: datetime | None = None,
 
 def load_features(spark: SparkSession, root: str, as_of: datetime | None = None,
                   days_back: float | None = None, version: str = FEATURE_VERSION,
-                  inputs: tuple[DataFrame, DataFrame, DataFrame] | None = None) -> DataFrame:
+                  inputs: tuple[DataFrame, DataFrame, DataFrame] | None = None,
+                  columns: list[str] | None = None) -> DataFrame:
     """The stored feature table rebuilt from a data folder (whole history by default).
 
-    Pass `inputs` (bars, listings, peer links) when the caller has loaded them already.
+    Pass `inputs` (bars, listings, peer links) when the caller has loaded them
+    already, and `columns` when only some features are read.
     """
     as_of = as_utc(as_of)
     bars, listings, peers = inputs or load_inputs(spark, root)
-    return feature_table(bars, listings, peers, as_of, days_back, version)
+    return feature_table(bars, listings, peers, as_of, days_back, version, columns)
 
 
 def double_columns(frame: DataFrame, names: list[str]) -> DataFrame:
