@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.timefns import date_lit, ts_lit, utc_date
 from marketlens.operators.ledger import (
+    daily_calendar,
     hit_rate,
     is_due,
     settle_report,
@@ -421,3 +422,46 @@ WHERE r.rank <= 5 AND r.symbol IN (SELECT symbol FROM cur) AND r.symbol IN (SELE
 def run_price_timeline(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     bars, _, _ = load_inputs(spark, root)
     return price_timeline(read_table(spark, root, "forecast_ledger"), bars, as_of)
+
+
+def forecast_skill(ledger: DataFrame, bars: DataFrame, as_of=None) -> DataFrame:
+    """Per (symbol, model): settled forecasts, their RMSE, the RMSE of a naive last-value forecast and the skill.
+
+    The naive forecast of a row is the close of the symbol's last bar strictly
+    before the issue time (an as-of lookup through the daily calendar, an
+    equi-join on (symbol, date)); skill = 1 - rmse / naive_rmse.  Rows without an
+    earlier bar are left out of both errors.
+    """
+    as_of = as_utc(as_of)
+    rows = settled_rows(ledger).where(F.col("prediction_timestamp") <= ts_lit(as_of))
+    calendar = daily_calendar(bars.select("symbol", "ts", "close"), as_of)
+    issued = F.col("prediction_timestamp")
+    naive = (F.when(F.col("last_ts") < issued, F.col("last_close"))
+             .when(F.col("first_ts") < issued, F.col("first_close"))
+             .otherwise(F.col("carry_close")))
+    joined = (rows.withColumn("day", utc_date(issued)).join(calendar, ["symbol", "day"], "left")
+              .withColumn("naive", naive).where(F.col("naive").isNotNull()))
+    actual = F.col("actual_price").cast("double")
+    e = F.col("predicted_price").cast("double") - actual
+    en = F.col("naive").cast("double") - actual
+    out = joined.groupBy("symbol", "model_name").agg(
+        F.count(F.lit(1)).alias("n"), F.sqrt(F.avg(e * e)).alias("rmse"), F.sqrt(F.avg(en * en)).alias("naive_rmse"))
+    return out.withColumn("skill", F.lit(1.0) - F.try_divide(F.col("rmse"), F.col("naive_rmse")))
+
+
+FORECAST_SKILL_SQL = f"""WITH {BARS_CTE},
+rows AS (
+  SELECT l.symbol, l.model_name, CAST(l.predicted_price AS DOUBLE) AS p, CAST(l.actual_price AS DOUBLE) AS a,
+    (SELECT CAST(b.close AS DOUBLE) FROM bars b WHERE b.symbol = l.symbol AND epoch(b.ts) < epoch(l.prediction_timestamp)
+     ORDER BY b.ts DESC LIMIT 1) AS naive
+  FROM forecast_ledger l
+  WHERE l.actual_price IS NOT NULL AND l.prediction_timestamp <= {AS_OF_SQL}
+)
+SELECT symbol, model_name, count(*) AS n, sqrt(avg((p - a) ^ 2)) AS rmse, sqrt(avg((naive - a) ^ 2)) AS naive_rmse,
+  1.0 - CASE WHEN sqrt(avg((naive - a) ^ 2)) <> 0 THEN sqrt(avg((p - a) ^ 2)) / sqrt(avg((naive - a) ^ 2)) END AS skill
+FROM rows WHERE naive IS NOT NULL GROUP BY symbol, model_name"""
+
+
+def run_forecast_skill(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    bars, _, _ = load_inputs(spark, root, reused=False)
+    return forecast_skill(read_table(spark, root, "forecast_ledger"), bars, as_of)
