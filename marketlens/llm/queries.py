@@ -13,7 +13,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import fingerprints, packing, token_frames
+from marketlens.llm import fingerprints, packing, passage_quality, token_frames, toxicity
+from marketlens.llm.labelled import is_held_out
 from marketlens.llm.staging import staged
 from marketlens.session import scratch_path
 
@@ -44,3 +45,22 @@ def run_packing(spark: SparkSession, folder: str) -> DataFrame:
 def run_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of all documents, compared with an edited copy's and the next document's."""
     return fingerprints.compare_with_next(table(spark, folder, "documents"))
+
+
+def judged(scored: DataFrame, score: str, threshold: float) -> DataFrame:
+    return scored.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), F.col(score).alias("score"),
+                         (F.col(score) >= threshold).cast("int").alias("predicted"))
+
+
+def run_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, by a model of the labelled ones outside the held-out fifth."""
+    docs = table(spark, folder, "documents")
+    model = toxicity.fit(docs, table(spark, folder, "labels"))
+    return judged(toxicity.score(docs.select("doc_id", "text"), model), "toxicity", 0.5)
+
+
+def run_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, by a model of the labelled ones outside the held-out fifth."""
+    docs = table(spark, folder, "documents")
+    model = passage_quality.fit(docs, table(spark, folder, "labels"))
+    return judged(passage_quality.score(docs.select("doc_id", "text"), model), "quality", 0.3)
