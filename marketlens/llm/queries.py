@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import fingerprints, packing, passage_quality, token_frames, toxicity
+from marketlens.llm import fingerprints, line_templates, packing, passage_quality, token_frames, toxicity, url_filters
 from marketlens.llm.labelled import is_held_out
 from marketlens.llm.staging import staged
 from marketlens.session import scratch_path
@@ -64,3 +64,20 @@ def run_quality(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents")
     model = passage_quality.fit(docs, table(spark, folder, "labels"))
     return judged(passage_quality.score(docs.select("doc_id", "text"), model), "quality", 0.3)
+
+
+PAGE_RULES = [
+    url_filters.Rule("allow", "org"), url_filters.Rule("block", "example.org", "/es/"),
+    url_filters.Rule("block", "example.org", "/en/1"), url_filters.Rule("allow", "com", "/fr/"),
+    url_filters.Rule("block", "com", "/de/"),
+]
+
+
+def run_url_filters(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page allowed or blocked, by rule or by its host's place in the link graph."""
+    return url_filters.judge_pages(table(spark, folder, "pages"), PAGE_RULES)
+
+
+def run_line_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents without the lines that recur across documents."""
+    return line_templates.drop_recurring_lines(table(spark, folder, "documents").select("doc_id", "text"))
