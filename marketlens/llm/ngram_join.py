@@ -30,9 +30,15 @@ from marketlens.llm.words import mix, powers, run_hashes, split_words, steps
 WORDS = 5
 # Sets are alike from 100 * shared >= PERCENT * union on.
 PERCENT = 80
-# Fragments beyond those that can differ; they outweigh fragments that are empty in both sets.
-SPARE = 0.25
-PIVOTS = 4
+# N-grams whose hash slot occurs in this share of all documents are common. At most a few hundred thousand
+# slots can be, whatever the input, because a document has so many n-grams only.
+COMMON_SHARE = 1 / 500
+SLOTS = 1 << 22
+# Fragments beyond those that can differ, by turn; they outweigh fragments that are empty in both sets.
+# The first turns leave common n-grams out.
+SPARE = (0.25, 1.5, 0.25)
+RARE_TURNS = 2
+PIVOTS = 2
 # Parts of the order in which overlaps are counted.
 COUNTED_PARTS = 4
 # Rows of a two-column key table that may be broadcast (about 32 MB); a larger one is joined by shuffle.
@@ -81,56 +87,96 @@ def set_keys(grams: np.ndarray, first: np.ndarray) -> np.ndarray:
     return keys
 
 
-def size_classes(largest: int, percent: int = PERCENT) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First size of each class of set sizes, its number of fragments, and how many can differ in a pair."""
+def size_classes(largest: int, percent: int = PERCENT) -> tuple[np.ndarray, np.ndarray]:
+    """First size of each class of set sizes, and how many n-grams can differ in a pair whose larger set is in it."""
     starts = [1]
     while starts[-1] <= largest:
         starts.append(max(starts[-1] + 1, starts[-1] * 3 // 2 + 1))
-    last = np.array(starts[1:]) - 1
-    differ = 2 * last * (100 - percent) // (100 + percent)
-    return np.array(starts[:-1]), np.where(differ > 0, differ + 1 + np.ceil((differ + 1) * SPARE).astype(int), 0), differ
+    return np.array(starts[:-1]), 2 * (np.array(starts[1:]) - 1) * (100 - percent) // (100 + percent)
 
 
-def fragment_keys(grams: np.ndarray, first: np.ndarray, percent: int = PERCENT) -> tuple[np.ndarray, np.ndarray]:
+def fragment_keys(grams: np.ndarray, first: np.ndarray, common: np.ndarray | None = None,
+                  percent: int = PERCENT) -> tuple[np.ndarray, np.ndarray]:
     """Set number and key of every fragment by which sets can meet.
 
     A set takes part in its own size class and in that of the largest set that
-    it can be alike to.  If too many of its fragments are empty, equal ones may
-    all be, so the set is also cut by another order, and so on until few are;
-    another set with the same trouble does the same, and any other one fits.
+    it can be alike to.  `common` (ascending hash slots) is left out at first:
+    the rest of two alike sets can't differ in more n-grams than the whole.  If
+    too many fragments of a set are empty, equal ones may all be, so it is also
+    cut in another way, and so on until few are.  Another set with the same
+    trouble does the same, and any other one fits.
     """
     sizes = np.diff(first)
     if not len(grams):
         return np.empty(0, np.int64), np.empty(0, np.uint64)
-    starts, fragments, differ = size_classes(int(sizes.max()) * 100 // percent + 1, percent)
+    rare = np.ones(len(grams), bool)
+    if common is not None and len(common):
+        slots = (grams & np.uint64(SLOTS - 1)).astype(np.int64)
+        rare = common[np.minimum(np.searchsorted(common, slots), len(common) - 1)] != slots
+    starts, differ = size_classes(int(sizes.max()) * 100 // percent + 1, percent)
     own = np.searchsorted(starts, sizes, "right") - 1
     upper = np.searchsorted(starts, sizes * 100 // percent, "right") - 1
     owners, keys = [], []
     for kind, taking in ((own, sizes > 0), (upper, (sizes > 0) & (upper != own))):
-        sets = np.flatnonzero(taking & (fragments[np.maximum(kind, 0)] > 0))
+        # In classes where nothing can differ, alike sets are equal and so one node already.
+        sets = np.flatnonzero(taking & (differ[np.maximum(kind, 0)] > 0))
         turn = 0
         while len(sets):
             count = sizes[sets]
             at = np.repeat(first[sets] - np.cumsum(count) + count, count) + np.arange(count.sum())
-            values, owner = grams[at], np.repeat(np.arange(len(sets)), count)
-            if turn:
-                values = mix(values + _SALTS[turn % 64] * np.uint64(turn))
-                values = values[np.lexsort((values, owner))]
+            owner = np.repeat(np.arange(len(sets)), count)
+            if turn < RARE_TURNS:
+                owner, at = owner[rare[at]], at[rare[at]]
+            salt = _SALTS[turn % 64]
+            values = mix(grams[at] + salt + np.full(1, turn, np.uint64))
             group = kind[sets]
-            parts = fragments[group]
-            part = ((values >> np.uint64(32)) * parts[owner].astype(np.uint64)) >> np.uint64(32)
-            begins = np.flatnonzero((np.diff(owner, prepend=-1) != 0) | (np.diff(part, prepend=part[:1]) != 0))
-            place = mix((part[begins] << np.uint64(16)) + group[owner[begins]].astype(np.uint64) + _SALTS[1] * np.uint64(turn + 1))
-            owners.append(sets[owner[begins]])
-            keys.append(mix(np.add.reduceat(mix(values), begins) ^ place))
-            filled = np.bincount(owner[begins], minlength=len(sets))
-            sets = sets[parts - filled >= parts - differ[group]]
+            parts = np.ceil((differ[group] + 1) * (1 + SPARE[min(turn, len(SPARE) - 1)])).astype(np.int64)
+            part = (((values >> np.uint64(32)) * parts[owner].astype(np.uint64)) >> np.uint64(32)).astype(np.int64)
+            base = np.cumsum(parts) - parts
+            # The sum of its mixed n-grams stands for a fragment, so their order doesn't matter.
+            place = base[owner] + part
+            order = np.argsort(place, kind="stable")
+            begins = np.flatnonzero(np.diff(place[order], prepend=-1))
+            filled = np.zeros(len(sets), np.int64)
+            if len(begins):
+                whose, which = owner[order][begins], part[order][begins].astype(np.uint64)
+                label = mix((which << np.uint64(16)) + group[whose].astype(np.uint64) + salt)
+                owners.append(sets[whose])
+                keys.append(mix(np.add.reduceat(mix(values)[order], begins) ^ label))
+                filled = np.bincount(whose, minlength=len(sets))
+            sets = sets[filled <= differ[group]]
             turn += 1
     if not owners:
         return np.empty(0, np.int64), np.empty(0, np.uint64)
     return np.concatenate(owners), np.concatenate(keys)
 
 
+def common_slots(docs: DataFrame) -> np.ndarray:
+    """Hash slots of n-grams that at least COMMON_SHARE of all documents hold, ascending.
+
+    Each task counts its documents and reports slots that half the share of them
+    hold, so little is shuffled.  Whichever slots are found, the join finds the
+    same links; they only spare it meetings of unlike documents.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, documents = np.zeros(SLOTS, np.int32), 0
+        for batch in text_batches(batches, BATCH_BYTES):
+            grams, _ = shingles(batch.column("text"))
+            np.add.at(held, (grams & np.uint64(SLOTS - 1)).astype(np.int64), 1)
+            documents += batch.num_rows
+        often = np.flatnonzero(held >= max(2, documents * COMMON_SHARE / 2))
+        yield pa.RecordBatch.from_pydict({"slot": np.append(often, -1), "documents": np.append(held[often], documents).astype(np.int64)})
+
+    sums = staged(docs.mapInArrow(count, "slot long, documents long").groupBy("slot")
+                  .agg(F.sum("documents").alias("documents")), "slots")
+    total = sums.where("slot = -1").first()
+    if total is None:
+        return np.empty(0, np.int64)
+    least = max(20, total.documents * COMMON_SHARE)
+    found = sums.where((F.col("slot") >= 0) & (F.col("documents") >= least)).select("slot").toPandas()
+    return np.sort(found["slot"].to_numpy(np.int64))
+
+
 def _sets(docs: DataFrame) -> DataFrame:
     """doc_id, n_shingles and node, the key of the document's set (NULL if it has none)."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,7 +197,7 @@ def _meetings(docs: DataFrame) -> DataFrame:
         for batch in text_batches(batches, BATCH_BYTES):
             grams, first = shingles(batch.column("text"))
             nodes = set_keys(grams, first)
-            owner, keys = fragment_keys(grams, first)
+            owner, keys = fragment_keys(grams, first, common)
             fresh = np.zeros(len(nodes), bool)
             fresh[np.unique(nodes, return_index=True)[1]] = True
             fresh &= ~np.isin(nodes, seen)
@@ -182,6 +228,7 @@ def _meetings(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_pydict({"meeting": np.repeat(company, counts)[keep].view(np.int64),
                                               "node": nodes[keep], "size": sizes[keep]})
 
+    common = common_slots(docs)
     fragments = docs.mapInArrow(cut, "fragment long, node long, size int").repartition("fragment")
     return staged(fragments.mapInArrow(meet, "meeting long, node long, size int").distinct(), "meetings")
 
