@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import fingerprints, line_templates, ngram_join, packing, passage_quality, token_frames, toxicity, url_filters
+from marketlens.llm import fingerprints, line_templates, neighbours, ngram_join, packing, passage_quality, token_frames, toxicity, url_filters
 from marketlens.llm.labelled import is_held_out
 from marketlens.llm.staging import staged
 from marketlens.session import scratch_path
@@ -86,3 +86,8 @@ def run_line_dedup(spark: SparkSession, folder: str) -> DataFrame:
 def run_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of every document."""
     return ngram_join.near_duplicates(table(spark, folder, "documents"))
+
+
+def run_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one."""
+    return neighbours.nearest_vectors(table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
