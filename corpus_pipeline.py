@@ -7,9 +7,8 @@ lost executor costs a re-read at most.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from marketlens.llm import line_templates, packing, passage_quality, toxicity
+from marketlens.llm import line_templates, ngram_join, packing, passage_quality, toxicity
 from marketlens.llm.queries import BYTE_END, table, vocabulary
 from marketlens.llm.staging import staged
 
@@ -31,6 +30,13 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     return line_templates.drop_recurring_lines(docs).drop("dropped_lines")
 
 
+def keep_first_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """One document of each group of near duplicates: the one with the smallest doc_id."""
+    groups = ngram_join.near_duplicates(docs)
+    first = groups.where("doc_id = component_id OR component_id IS NULL").select("doc_id").distinct()
+    return docs.dropDuplicates(["doc_id"]).join(first, docs.doc_id.eqNullSafe(first.doc_id), "left_semi")
+
+
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token pieces with their places in the training sequences."""
     return packing.pack(staged(packing.token_pieces(docs, vocabulary("byte_bpe_50k.json"), BYTE_END), "pieces"))
@@ -40,6 +46,7 @@ STAGES = [
     ("quality", keep_good),
     ("toxicity", drop_toxic),
     ("line_dedup", drop_boilerplate),
+    ("near_duplicates", keep_first_copies),
     ("packing", pack_sequences),
 ]
 

@@ -50,6 +50,7 @@ class WordEncoder:
         line = self._ids(["\n"])[0]
         self.line_id = line[0] if len(line) == 1 else None
         vocab = self.tokenizer.get_vocab(with_added_tokens=False)
+        self.lower = self.line_id is None
         self.ends_word = np.zeros(max(vocab.values()) + 2, bool)
         if self.line_id is None:
             self.ends_word[[i for t, i in vocab.items() if t.endswith("</w>")]] = True
@@ -65,6 +66,9 @@ class WordEncoder:
     def _ids(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _cuts(self, raw: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        return word_cuts(raw, bounds)
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in order, and the number of ids of each; NULL counts as empty."""
         texts = pc.fill_null(texts.cast(pa.large_string()), "")
@@ -90,9 +94,9 @@ class WordEncoder:
             return np.empty(0, np.uint32), np.zeros(len(texts), np.int64)
         raw = np.frombuffer(data, np.uint8)[bounds[0]:bounds[-1]]
         bounds = bounds - bounds[0]
-        if self.line_id is None:
+        if self.lower:
             raw = np.where((raw >= 65) & (raw < 91), raw | 32, raw)  # this tokenizer ignores case
-        cuts = word_cuts(raw, bounds)
+        cuts = self._cuts(raw, bounds)
         words = pa.Array.from_buffers(pa.string(), len(cuts) - 1, [None, pa.py_buffer(cuts.astype(np.int32)),
                                                                    pa.py_buffer(np.ascontiguousarray(raw))])
         coded = words.dictionary_encode()

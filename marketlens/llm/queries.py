@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import fingerprints, line_templates, neighbours, ngram_join, packing, passage_quality, token_frames, toxicity, url_filters
+from marketlens.llm import fingerprints, line_templates, neighbours, ngram_join, packing, passage_quality, pieces, token_frames, toxicity, url_filters
 from marketlens.llm.labelled import is_held_out
 from marketlens.llm.staging import staged
 from marketlens.session import scratch_path
@@ -91,3 +91,12 @@ def run_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def run_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest embeddings of every hundredth one."""
     return neighbours.nearest_vectors(table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def run_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document encoded to SentencePiece ids and decoded again: ids, their checksum and the decoded text's."""
+    model = vocabulary("piece_bpe_32k.model")
+    encoded = pieces.encode_pieces(table(spark, folder, "documents"), model)
+    return pieces.decode_pieces(encoded, model).select(
+        "doc_id", "n_ids", "ids_crc32", F.char_length("text").cast("long").alias("n_chars"),
+        F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))

@@ -156,7 +156,7 @@ def token_index(spark: SparkSession, folder: str) -> DataFrame:
     manifest = read_manifest(spark, folder)
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     starts = manifest.select("path", "width", F.coalesce(F.sum("tokens").over(before), F.lit(0)).alias("start"))
-    return starts.repartition("path").mapInArrow(read, INDEX)
+    return starts.repartition(max(1, manifest.count()), "path").mapInArrow(read, INDEX)
 
 
 def read_documents(spark: SparkSession, folder: str, doc_ids: list[int]) -> DataFrame:
