@@ -43,6 +43,10 @@ PIVOTS = 2
 COUNTED_PARTS = 4
 # Rows of a two-column key table that may be broadcast (about 32 MB); a larger one is joined by shuffle.
 BROADCAST_KEYS = 1_000_000
+# An outline has one bit for each of 512 classes of n-grams: whether the set has an odd number of them.
+# Every bit that differs between two outlines stands for an n-gram that differs between the sets.
+OUTLINE_BITS = 512
+OUTLINE = [f"outline{i}" for i in range(OUTLINE_BITS // 64)]
 BATCH_BYTES = 2_000_000
 
 _SALTS = steps(64)
@@ -177,17 +181,28 @@ def common_slots(docs: DataFrame) -> np.ndarray:
     return np.sort(found["slot"].to_numpy(np.int64))
 
 
+def outlines(grams: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """One row of 64-bit integers a set, with the bits of its outline."""
+    count = len(first) - 1
+    owner = np.repeat(np.arange(count), np.diff(first))
+    kind = ((grams >> np.uint64(24)) % np.uint64(OUTLINE_BITS)).astype(np.int64)
+    odd = np.bincount(owner * OUTLINE_BITS + kind, minlength=count * OUTLINE_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64).reshape(count, -1)
+
+
 def _sets(docs: DataFrame) -> DataFrame:
-    """doc_id, n_shingles and node, the key of the document's set (NULL if it has none)."""
+    """doc_id, n_shingles, node, the key of the document's set (NULL if it has none), and the set's outline."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches, BATCH_BYTES):
             grams, first = shingles(batch.column("text"))
             sizes = np.diff(first)
+            nodes = pa.array(set_keys(grams, first).view(np.int64), mask=sizes == 0)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sizes), pa.array(set_keys(grams, first).view(np.int64), mask=sizes == 0)],
-                ["doc_id", "n_shingles", "node"])
+                [batch.column("doc_id"), pa.array(sizes), nodes, *map(pa.array, outlines(grams, first).T.copy())],
+                ["doc_id", "n_shingles", "node", *OUTLINE])
 
-    return staged(docs.mapInArrow(describe, "doc_id long, n_shingles long, node long"), "sets")
+    names = ", ".join(f"{name} long" for name in ["doc_id", "n_shingles", "node", *OUTLINE])
+    return staged(docs.mapInArrow(describe, names), "sets")
 
 
 def _meetings(docs: DataFrame) -> DataFrame:
@@ -281,10 +296,12 @@ def _candidates(meetings: DataFrame, labels: DataFrame | None, turn: int) -> Dat
         rows = meetings.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
         split = rows.groupBy("meeting").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high")
         rows = rows.join(split, "meeting", "left_semi")
-    other = rows.select("meeting", F.struct("node", "size", "label").alias("other"))
+    other = rows.select("meeting", F.struct("node", "size", "label", *OUTLINE).alias("other"))
     if turn < PIVOTS:
         other = other.groupBy("meeting").agg(F.min_by("other", F.xxhash64("other.node", F.lit(turn))).alias("other"))
-    near = F.lit(100) * F.least("size", "other.size") >= F.lit(PERCENT) * F.greatest("size", "other.size")
+    differ = sum((F.bit_count(F.col(x).bitwiseXOR(F.col(f"other.{x}"))) for x in OUTLINE), F.lit(0))
+    near = (F.lit(100) * F.least("size", "other.size") >= F.lit(PERCENT) * F.greatest("size", "other.size")) & \
+        (F.lit(100 + PERCENT) * differ <= F.lit(100 - PERCENT) * (F.col("size") + F.col("other.size")))
     apart = F.col("label") != F.col("other.label") if turn < PIVOTS else F.col("label") < F.col("other.label")
     return rows.join(other, "meeting").where(apart & near).select(
         F.least("node", "other.node").alias("a"), F.greatest("node", "other.node").alias("b"),
@@ -300,7 +317,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     sets = _sets(docs)
-    meetings = _meetings(docs)
+    shapes = sets.where("node IS NOT NULL").select("node", *OUTLINE).dropDuplicates(["node"])
+    meetings = staged(_meetings(docs).join(shapes, "node"), "outlined")
     parts = _parts(docs, sets, meetings)
     labels = links = tested = None
     for turn in range(PIVOTS + 1):
