@@ -45,6 +45,7 @@ def powers(count: int) -> np.ndarray:
 
 def run_hashes(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each run of values; runs begin at `starts` and end at the next one."""
+    values, starts = values[starts[0]:], starts - starts[0]
     lengths = np.diff(starts, append=len(values))
     place = np.arange(len(values)) - np.repeat(starts, lengths)
     return mix(np.add.reduceat(values * powers(int(lengths.max()))[place], starts))
