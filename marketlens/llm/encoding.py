@@ -17,9 +17,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Words kept between batches; beyond it the store starts anew, which costs time only.
-LEXICON_WORDS = 600_000
+LEXICON_WORDS = 200_000
 # Text bytes encoded at a time (a longer text is a batch of its own).
-BATCH_BYTES = 8_000_000
+BATCH_BYTES = 4_000_000
 
 _SPACE, _BREAK, _LETTER, _OTHER, _WIDE = range(5)
 _CLASS = np.full(256, _OTHER, np.uint8)
