@@ -50,7 +50,8 @@ SELECT l.id, l.symbol, l.target_timestamp,
        CASE WHEN h.id IS NOT NULL THEN CAST(h.actual - l.predicted_price AS DECIMAL(12,4)) ELSE l.prediction_error END
          AS prediction_error,
        CASE WHEN h.id IS NOT NULL
-            THEN (l.predicted_direction = 'UP' AND h.actual > h.prev) OR (l.predicted_direction = 'DOWN' AND h.actual < h.prev)
+            THEN CASE WHEN l.predicted_direction IS NOT NULL THEN (l.predicted_direction = 'UP' AND h.actual > h.prev)
+              OR (l.predicted_direction = 'DOWN' AND h.actual < h.prev) END
             ELSE l.direction_correct END AS direction_correct,
        CASE WHEN h.id IS NOT NULL THEN {AS_OF_SQL} ELSE l.updated_at END AS updated_at
 FROM forecast_ledger l LEFT JOIN hit h ON h.id = l.id"""
