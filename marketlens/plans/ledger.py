@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.timefns import date_lit, ts_lit, utc_date
@@ -227,11 +227,14 @@ def replace_forecasts(ledger: DataFrame, batch: DataFrame) -> DataFrame:
     return kept.unionByName(batch.select(*ledger.columns))
 
 
-def purge_settled(ledger: DataFrame, as_of=None) -> DataFrame:
-    """Ledger without settled forecasts whose target is over a calendar year before as_of."""
+def is_outdated(as_of=None) -> Column:
+    """A settled forecast whose target is over a calendar year before as_of."""
     cutoff = years_before(as_utc(as_of), 1)
-    drop = (F.col("target_timestamp") < ts_lit(cutoff)) & F.col("actual_price").isNotNull()
-    return ledger.where(~F.coalesce(drop, F.lit(False)))
+    return F.coalesce((F.col("target_timestamp") < ts_lit(cutoff)) & F.col("actual_price").isNotNull(), F.lit(False))
+
+
+def purge_settled(ledger: DataFrame, as_of=None) -> DataFrame:
+    return ledger.where(~is_outdated(as_of))
 
 
 def purge_predictions(ledger: DataFrame, as_of=None) -> DataFrame:

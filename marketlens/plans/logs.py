@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.timefns import ts_lit, utc_date
@@ -24,10 +24,13 @@ RECENT_LOGS_SQL = f"""SELECT id, ts, job_type, job_id, status, message, details
 WHERE ts > {AS_OF_SQL} - INTERVAL 7 DAY"""
 
 
-def purge_old_logs(logs: DataFrame, as_of=None, days: int = 90) -> DataFrame:
-    """Logs without the rows strictly older than `days`; NULL times are kept."""
-    cutoff = days_before(as_utc(as_of), days)
-    return logs.where(~F.coalesce(F.col("ts") < ts_lit(cutoff), F.lit(False)))
+def is_old_log(as_of=None, days: int = 90) -> Column:
+    """Strictly older than `days`; a NULL time isn't."""
+    return F.coalesce(F.col("ts") < ts_lit(days_before(as_utc(as_of), days)), F.lit(False))
+
+
+def purge_old_logs(logs: DataFrame, as_of=None) -> DataFrame:
+    return logs.where(~is_old_log(as_of))
 
 
 def purge_logs(logs: DataFrame, as_of=None) -> DataFrame:

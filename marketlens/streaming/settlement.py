@@ -15,18 +15,13 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType
 
 from marketlens.operators.ledger import settle
-from marketlens.sources.schemas import BARS, FORECAST_LEDGER
-from marketlens.sources.store import PARTITION, month_of, overwrite_partitions, read_table_or_empty, upsert
+from marketlens.plans.jobs import STORED_LEDGER, write_ledger
+from marketlens.sources.schemas import BARS
+from marketlens.sources.store import PARTITION, month_of, read_table_or_empty, upsert
 
-STORED_LEDGER = StructType(FORECAST_LEDGER.fields + [StructField(PARTITION, StringType())])
 STREAM_BARS = StructType(BARS.fields + [StructField(PARTITION, StringType())])
 
 
-def write_ledger(ledger: DataFrame, path: str) -> None:
-    """Store a ledger partitioned by target month."""
-    overwrite_partitions(ledger.withColumn(PARTITION, month_of(F.col("target_timestamp"))), path, [PARTITION])
-
-
 def bar_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.readStream.schema(BARS).option("recursiveFileLookup", "true").parquet(source_dir)
 
@@ -40,8 +35,7 @@ def settle_batch(batch: DataFrame, bars_path: str, ledger_path: str, as_of) -> N
         return
     bars = read_table_or_empty(spark, bars_path, STREAM_BARS).drop(PARTITION)
     part = read_table_or_empty(spark, ledger_path, STORED_LEDGER).where(F.col(PARTITION).isin(months))
-    settled = settle(part.drop(PARTITION), bars, as_of).withColumn(PARTITION, month_of(F.col("target_timestamp")))
-    overwrite_partitions(settled, ledger_path, [PARTITION])
+    write_ledger(settle(part.drop(PARTITION), bars, as_of), ledger_path)
 
 
 def start_settlement(spark: SparkSession, source_dir: str, bars_path: str, ledger_path: str, checkpoint_dir: str,

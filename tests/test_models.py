@@ -56,6 +56,11 @@ def test_train_save_reload_and_score(spark, matrix, tmp_path):
     assert np.mean([v for (s, _), v in once.items() if s == "B"]) > 500
     missing = matrix.where("symbol = 'A'").limit(1).withColumn(MODEL_INPUTS[3], F.lit(None).cast("double"))
     assert boosted.score_boosted(missing, model_dir).first()["prediction"] is not None
+    # A symbol that always misses an input trains nothing, and is scaled by its own rows.
+    other = matrix.where("symbol = 'B'").withColumns({"symbol": F.lit("C"), MODEL_INPUTS[3]: F.lit(None).cast("double")})
+    assert boosted.score_boosted(other, model_dir).where("prediction IS NOT NULL").isEmpty()
+    own = [r["prediction"] for r in boosted.score_boosted(other, model_dir, other).collect()]
+    assert len(own) == 80 and all(p is not None for p in own) and abs(np.mean(own) - 900) < 5
     reg = boosted.registry_entry(entry, model_dir).first()
     assert 0 < len(reg["feature_importance"]) <= 10
 
