@@ -248,8 +248,8 @@ def _meetings(docs: DataFrame) -> DataFrame:
     return staged(fragments.mapInArrow(meet, "meeting long, node long, size int").distinct(), "meetings")
 
 
-def _parts(docs: DataFrame, sets: DataFrame, meetings: DataFrame) -> DataFrame:
-    """(node, part, grams): the n-grams of every node that meets another one, in parts of the global order."""
+def _parts(docs: DataFrame, chosen: DataFrame, pairs: DataFrame) -> DataFrame:
+    """(node, part, grams): the n-grams of every node of `pairs`, in parts of the global order."""
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches, BATCH_BYTES):
             grams, first = shingles(batch.column("text"))
@@ -261,13 +261,12 @@ def _parts(docs: DataFrame, sets: DataFrame, meetings: DataFrame) -> DataFrame:
                 {"node": set_keys(grams, first)[owner[begins]].view(np.int64), "part": pa.array(part[begins], pa.int32()),
                  "grams": pa.array([grams[i:j].tobytes() for i, j in zip(begins, ends)], pa.binary())})
 
-    # One document stands for each node; its text makes sure that a repeated doc_id brings no other set.
-    nodes = meetings.select("node").distinct()
-    chosen = staged(sets.groupBy("node").agg(F.min("doc_id").alias("doc_id")).join(nodes, "node", "left_semi")
-                    .select("doc_id").distinct(), "chosen")
-    if chosen.count() <= BROADCAST_KEYS:
-        chosen = F.broadcast(chosen)
-    texts = docs.join(chosen, docs.doc_id.eqNullSafe(chosen.doc_id), "left_semi")
+    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    wanted = staged(chosen.join(nodes, "node", "left_semi").select("doc_id").distinct(), "wanted")
+    if wanted.count() <= BROADCAST_KEYS:
+        wanted = F.broadcast(wanted)
+    texts = docs.join(wanted, docs.doc_id.eqNullSafe(wanted.doc_id), "left_semi")
+    # A repeated doc_id can bring the same set again.
     return staged(texts.mapInArrow(split, "node long, part int, grams binary").dropDuplicates(["node", "part"]), "parts")
 
 
@@ -319,7 +318,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     sets = _sets(docs)
     shapes = sets.where("node IS NOT NULL").select("node", *OUTLINE).dropDuplicates(["node"])
     meetings = staged(_meetings(docs).join(shapes, "node"), "outlined")
-    parts = _parts(docs, sets, meetings)
+    # One document stands for each node.
+    chosen = staged(sets.groupBy("node").agg(F.min("doc_id").alias("doc_id"))
+                    .join(meetings.select("node").distinct(), "node", "left_semi"), "chosen")
     labels = links = tested = None
     for turn in range(PIVOTS + 1):
         pairs = _candidates(meetings, labels, turn)
@@ -330,7 +331,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
             if turn < PIVOTS:
                 continue
             break
-        found = staged(_alike(pairs, parts).select("a", "b"), "links")
+        found = staged(_alike(pairs, _parts(docs, chosen, pairs)).select("a", "b"), "links")
         tested = pairs.select("a", "b") if tested is None else tested.unionByName(pairs.select("a", "b"))
         links = found if links is None else links.unionByName(found)
         labels = components(links)
