@@ -190,19 +190,39 @@ def outlines(grams: np.ndarray, first: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8)).view(np.int64).reshape(count, -1)
 
 
+def details(grams: np.ndarray, first: np.ndarray) -> list[bytes]:
+    """An outline of each set with at least two bits an n-gram.
+
+    Its length is a power of two, so a longer one folds to the length of a shorter one.
+    """
+    classes = grams >> np.uint64(24)
+    found = []
+    for start, end in zip(first, first[1:]):
+        bits = max(64, 1 << int(2 * (end - start)).bit_length())
+        odd = np.bincount((classes[start:end] & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+        found.append(np.packbits(odd.astype(np.uint8)).tobytes())
+    return found
+
+
+def least_difference(one: bytes, other: bytes) -> int:
+    """N-grams in which two sets differ at least, by their detailed outlines."""
+    short, long = sorted((np.frombuffer(one, np.uint8), np.frombuffer(other, np.uint8)), key=len)
+    return int(np.bitwise_count(np.bitwise_xor.reduce(long.reshape(-1, len(short)), axis=0) ^ short).sum())
+
+
 def _sets(docs: DataFrame) -> DataFrame:
-    """doc_id, n_shingles, node, the key of the document's set (NULL if it has none), and the set's outline."""
+    """doc_id, n_shingles, node, the key of the document's set (NULL if it has none), and the set's outlines."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches, BATCH_BYTES):
             grams, first = shingles(batch.column("text"))
             sizes = np.diff(first)
             nodes = pa.array(set_keys(grams, first).view(np.int64), mask=sizes == 0)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sizes), nodes, *map(pa.array, outlines(grams, first).T.copy())],
-                ["doc_id", "n_shingles", "node", *OUTLINE])
+                [batch.column("doc_id"), pa.array(sizes), nodes, *map(pa.array, outlines(grams, first).T.copy()),
+                 pa.array(details(grams, first), pa.binary())], ["doc_id", "n_shingles", "node", *OUTLINE, "detail"])
 
     names = ", ".join(f"{name} long" for name in ["doc_id", "n_shingles", "node", *OUTLINE])
-    return staged(docs.mapInArrow(describe, names), "sets")
+    return staged(docs.mapInArrow(describe, f"{names}, detail binary"), "sets")
 
 
 def _meetings(docs: DataFrame) -> DataFrame:
@@ -307,6 +327,21 @@ def _candidates(meetings: DataFrame, labels: DataFrame | None, turn: int) -> Dat
         (F.col("size") + F.col("other.size")).cast("long").alias("total")).distinct()
 
 
+def _near(pairs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The pairs whose detailed outlines allow that they are alike."""
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            differ = [least_difference(x, y) for x, y in zip(*(batch.column(c).to_pylist() for c in ("left", "right")))]
+            total = batch.column("total").to_numpy()
+            near = (100 + PERCENT) * np.array(differ, np.int64) <= (100 - PERCENT) * total
+            yield batch.select(["a", "b", "total"]).filter(pa.array(near))
+
+    left = chosen.select(F.col("node").alias("a"), F.col("detail").alias("left"))
+    right = chosen.select(F.col("node").alias("b"), F.col("detail").alias("right"))
+    return pairs.join(left, "a").join(right, "b").select("a", "b", "total", "left", "right") \
+        .mapInArrow(compare, "a long, b long, total long")
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """doc_id, n_shingles and component_id, the smallest doc_id that links lead to.
 
@@ -319,14 +354,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     shapes = sets.where("node IS NOT NULL").select("node", *OUTLINE).dropDuplicates(["node"])
     meetings = staged(_meetings(docs).join(shapes, "node"), "outlined")
     # One document stands for each node.
-    chosen = staged(sets.groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-                    .join(meetings.select("node").distinct(), "node", "left_semi"), "chosen")
+    chosen = staged(sets.join(meetings.select("node").distinct(), "node", "left_semi")
+                    .groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.any_value("detail").alias("detail")), "chosen")
     labels = links = tested = None
     for turn in range(PIVOTS + 1):
         pairs = _candidates(meetings, labels, turn)
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
-        pairs = staged(pairs, "pairs")
+        pairs = staged(_near(pairs, chosen), "pairs")
         if pairs.isEmpty():
             if turn < PIVOTS:
                 continue

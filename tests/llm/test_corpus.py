@@ -104,6 +104,19 @@ def test_near_duplicates_match_all_pairs(spark, nothing):
     assert ngram_join.near_duplicates(nothing).count() == 0
 
 
+def test_outlines_never_overstate_a_difference():
+    rng = np.random.default_rng(5)
+    for size, other, shared in ((1, 1, 0), (40, 50, 40), (900, 700, 650), (5000, 30, 10), (3000, 3000, 3000)):
+        grams = rng.integers(0, 1 << 63, size + other - shared, dtype=np.uint64)
+        sets = np.concatenate([grams[:size], grams[size - shared:]])
+        one, two = ngram_join.details(sets, np.array([0, size, size + other]))
+        found = ngram_join.least_difference(one, two)
+        assert found == ngram_join.least_difference(two, one)
+        assert found <= size + other - 2 * shared
+        if max(size, other) < 2 * min(size, other):  # a far smaller set has too few bits to tell more
+            assert found >= 0.2 * (size + other - 2 * shared)
+
+
 def test_neighbours_find_the_nearest(spark):
     x = np.random.default_rng(4).normal(size=(600, 8)).astype(np.float32)
     x[5] = x[6] = x[7]
