@@ -63,7 +63,7 @@ def shingles(texts: pa.Array, size: int = WORDS) -> tuple[np.ndarray, np.ndarray
         return np.empty(0, np.uint64), np.zeros(len(counts) + 1, np.int64)
     owner = np.repeat(np.arange(len(counts)), counts)
     grams = np.zeros(len(owner), np.uint64)
-    for k in range(size):
+    for k in range(min(size, len(owner))):
         grams[:len(owner) - k] += words.hashes[k:] * powers(size)[k]
     grams = mix(grams)
     place = np.arange(len(owner)) - words.first[owner]

@@ -5,6 +5,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -104,6 +105,15 @@ def test_near_duplicates_match_all_pairs(spark, nothing):
     assert ngram_join.near_duplicates(nothing).count() == 0
 
 
+@pytest.mark.parametrize("text", ["two words", "now three words", "one"])
+def test_near_duplicates_of_a_table_with_few_words(spark, text):
+    few = spark.createDataFrame([(1, text, ""), (2, None, ""), (3, text, "")], DOCS).coalesce(1)
+    got = {tuple(r) for r in ngram_join.near_duplicates(few).collect()}
+    assert got == {(1, 1, 1), (2, 0, 2), (3, 1, 1)}
+    grams, first = ngram_join.shingles(pa.array([text]))
+    assert len(grams) == 1 and first.tolist() == [0, 1]
+
+
 def test_outlines_never_overstate_a_difference():
     rng = np.random.default_rng(5)
     for size, other, shared in ((1, 1, 0), (40, 50, 40), (900, 700, 650), (5000, 30, 10), (3000, 3000, 3000)):
