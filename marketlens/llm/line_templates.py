@@ -5,9 +5,11 @@ of words, then by its leading words.  Words with digits count as variable.  A
 leaf holds templates that leave one quarter of the remaining words variable, so
 lines that differ within one such stretch share a template.
 
-A template recurs if its lines stand between different neighbours.  Copies of a
-whole document repeat all its lines too, but always in the same surroundings;
-they are left to document-level deduplication.
+A template recurs if several documents that are unlike each other hold it,
+however many lines around it recur too.  Copies of a whole document repeat all
+its lines as well, but are alike; they are left to document-level deduplication.
+For each template a few of its documents are compared, by minima of their
+n-gram hashes.
 """
 
 from __future__ import annotations
@@ -16,10 +18,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.llm.encoding import text_batches
+from marketlens.llm.ngram_join import shingles
 from marketlens.llm.staging import staged
 from marketlens.llm.words import mix, split_words, steps
 
@@ -27,24 +30,28 @@ LEADING = 3
 STRETCHES = 4
 # Shorter lines must agree in all their words.
 LEAST_WORDS = 8
-# A recurring template has so many different surroundings, and at least this share of its documents differ in them.
-LEAST_PLACES = 3
-LEAST_SHARE = 1 / 8
+# A recurring template stands in so many documents that are unlike each other.
+LEAST_DOCUMENTS = 3
+# Documents of a template that are compared.
+COMPARED = 16
+# Near copies share 80 % of their n-grams; the estimate from a sketch can be lower by chance.
+ALIKE = 0.7
+SKETCH_BITS = 6
 BATCH_BYTES = 4_000_000
 
 _SALTS = steps(STRETCHES + 2)
 _DIGIT = np.zeros(256, bool)
 _DIGIT[48:58] = True
 
-LINES = "row long, line int, template long, before long, after long"
+LINES = "row long, line int, template long"
 
 
 def line_templates(texts: pa.Array) -> tuple[np.ndarray, ...]:
-    """Text number, line number, leaf and template hashes (one row of 4 a line) of every line with words."""
+    """Text number, line number and template hashes (one row of 4 a line) of every line with words."""
     words = split_words(texts)
     if not len(words.starts):
         none = np.empty(0, np.int64)
-        return none, none, none.astype(np.uint64), np.empty((0, STRETCHES), np.uint64)
+        return none, none, np.empty((0, STRETCHES), np.uint64)
     breaks = np.concatenate([[0], np.cumsum(words.raw == 10)])
     owner = np.repeat(np.arange(len(texts)), np.diff(words.first))
     line = breaks[words.starts]
@@ -63,37 +70,74 @@ def line_templates(texts: pa.Array) -> tuple[np.ndarray, ...]:
     for k in range(STRETCHES):
         rest = whole - np.add.reduceat(np.where(stretch == k, salted, 0), starts)
         templates[:, k] = mix(leaf ^ mix(np.where(counts < LEAST_WORDS, whole, rest + _SALTS[k + 2])))
-    return owner[starts], line[starts] - breaks[words.bounds[owner[starts]]], leaf, templates
+    return owner[starts], line[starts] - breaks[words.bounds[owner[starts]]], templates
+
+
+def sketches(texts: pa.Array) -> np.ndarray:
+    """One row a text: the least n-gram hash in each of 64 equal ranges of hashes, 0 where there is none."""
+    grams, first = shingles(texts)
+    owner = np.repeat(np.arange(len(texts)), np.diff(first))
+    place = (owner << SKETCH_BITS) + (grams >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)
+    least = np.flatnonzero(np.diff(place, prepend=-1))
+    found = np.zeros(len(texts) << SKETCH_BITS, np.uint64)
+    found[place[least]] = grams[least]
+    return found.reshape(len(texts), -1)
+
+
+def recurs(held: np.ndarray) -> bool:
+    """Whether LEAST_DOCUMENTS of the sketches (one a row) are unlike each other."""
+    for _ in range(LEAST_DOCUMENTS - 1):
+        if not len(held):
+            return False
+        either = (held != 0) | (held[0] != 0)
+        shared = (held == held[0]) & either
+        held = held[shared.sum(axis=1) < ALIKE * either.sum(axis=1)]
+    return len(held) > 0
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    """row, its sketch, and turn, by which documents are chosen for comparison: the lowest first."""
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_batches(batches, BATCH_BYTES):
+            # The low bits tell hashes of one range apart.
+            short = sketches(batch.column("text")).astype(np.uint16)
+            yield pa.RecordBatch.from_pydict({"row": batch.column("row"), "sketch": pa.array([x.tobytes() for x in short], pa.binary())})
+
+    found = staged(docs.select(_row().alias("row"), "text").mapInArrow(describe, "row long, sketch binary"), "sketches")
+    return found.dropDuplicates(["row"]).withColumn("turn", F.xxhash64("row"))
+
 
+def _recurring(candidates: DataFrame, texts: DataFrame) -> DataFrame:
+    """The templates of `candidates` that documents unlike each other hold."""
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [recurs(np.frombuffer(b"".join(x), np.uint16).reshape(len(x), -1)) for x in batch.column("held").to_pylist()]
+            yield batch.select(["template"]).filter(pa.array(found, pa.bool_()))
 
-def _surroundings(owner: np.ndarray, leaf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Leaves of the lines before and after; at an end of the text the other neighbour stands in."""
-    before, after = np.zeros_like(leaf), np.zeros_like(leaf)
-    same = owner[1:] == owner[:-1]
-    before[1:][same], after[:-1][same] = leaf[:-1][same], leaf[1:][same]
-    return np.where(before == 0, after, before), np.where(after == 0, before, after)
+    order = Window.partitionBy("template").orderBy("turn", "row")
+    chosen = candidates.select("template", "row").join(texts.select("row", "turn"), "row") \
+        .withColumn("place", F.row_number().over(order)).where(F.col("place") <= COMPARED)
+    held = chosen.select("template", "row").join(texts.select("row", "sketch"), "row") \
+        .groupBy("template").agg(F.collect_list("sketch").alias("held")).where(F.size("held") >= LEAST_DOCUMENTS)
+    return held.mapInArrow(compare, "template long")
 
 
 def recurring_lines(docs: DataFrame) -> DataFrame:
     """row (a hash of doc_id and text) and the numbers, from 0, of its lines that follow a recurring template."""
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches, BATCH_BYTES):
-            owner, line, leaf, templates = line_templates(batch.column("text"))
-            before, after = _surroundings(owner, leaf)
+            owner, line, templates = line_templates(batch.column("text"))
             row = batch.column("row").to_numpy()[owner]
             # All four templates of a short line are the same.
             for k in range(STRETCHES):
                 own = np.ones(len(row), bool) if k == 0 else templates[:, k] != templates[:, 0]
                 yield pa.RecordBatch.from_pydict(
-                    {"row": row[own], "line": pa.array(line[own], pa.int32()), "template": templates[own, k].view(np.int64),
-                     "before": before[own].view(np.int64), "after": after[own].view(np.int64)})
+                    {"row": row[own], "line": pa.array(line[own], pa.int32()), "template": templates[own, k].view(np.int64)})
 
     lines = staged(docs.select(_row().alias("row"), "text").mapInArrow(parse, LINES), "lines")
-    often = lines.groupBy("template").count().where(F.col("count") >= LEAST_PLACES).select("template")
+    often = lines.groupBy("template").count().where(F.col("count") >= LEAST_DOCUMENTS).select("template")
     candidates = staged(lines.join(often, "template", "left_semi"), "repeated-lines")
-    places = F.least(F.count_distinct("before"), F.count_distinct("after"))
-    recurring = candidates.groupBy("template").agg(places.alias("places"), F.count_distinct("row").alias("documents")) \
-        .where((F.col("places") >= LEAST_PLACES) & (F.col("places") >= F.col("documents") * LEAST_SHARE))
+    recurring = staged(_recurring(candidates, _texts(docs)), "recurring-templates")
     return (candidates.join(recurring, "template", "left_semi")
             .groupBy("row").agg(F.sort_array(F.collect_set("line")).alias("lines")))
 

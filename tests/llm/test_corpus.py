@@ -174,6 +174,15 @@ def test_recurring_lines_go_and_copies_stay(spark, nothing):
     assert line_templates.drop_recurring_lines(nothing).count() == 0
 
 
+@pytest.mark.parametrize("height", [2, 3])
+def test_recurring_blocks_go_line_by_line(spark, height):
+    block = [" ".join(words(300 + k, 4 + 5 * k)) for k in range(height)]
+    own = {i: [" ".join(words(400 + i, 30)), " ".join(words(500 + i, 20))] for i in range(8)}
+    rows = [(i, "\n".join([first, *block, last]), "") for i, (first, last) in own.items()]
+    got = {r.doc_id: r for r in line_templates.drop_recurring_lines(spark.createDataFrame(rows, DOCS)).collect()}
+    assert all(got[i].text == "\n".join(own[i]) and got[i].dropped_lines == height for i in own)
+
+
 @pytest.mark.parametrize("model, column, bad", [(toxicity, "toxicity", "nasty brute"), (passage_quality, "quality", "!!! ### $$$")])
 def test_models_hold_on_unseen_documents(spark, nothing, model, column, bad):
     label = column == "toxicity"
