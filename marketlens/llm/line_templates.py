@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.llm.encoding import text_batches
-from marketlens.llm.ngram_join import shingles
+from marketlens.llm.ngram_join import BROADCAST_KEYS, shingles
 from marketlens.llm.staging import staged
 from marketlens.llm.words import mix, split_words, steps
 
@@ -37,6 +37,8 @@ COMPARED = 16
 # Near copies share 80 % of their n-grams; the estimate from a sketch can be lower by chance.
 ALIKE = 0.7
 SKETCH_BITS = 6
+# Minima by which copies of a text are counted.
+LABELS = 4
 BATCH_BYTES = 4_000_000
 
 _SALTS = steps(STRETCHES + 2)
@@ -96,15 +98,31 @@ def recurs(held: np.ndarray) -> bool:
 
 
 def _texts(docs: DataFrame) -> DataFrame:
-    """row, its sketch, and turn, by which documents are chosen for comparison: the lowest first."""
+    """row, its sketch, and turn, by which documents are chosen for comparison: the lowest first.
+
+    A document with many copies gets a late turn, so that a group of copies is
+    chosen about as often as one other document, however large it is.
+    """
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches, BATCH_BYTES):
+            found = sketches(batch.column("text"))
+            # An empty range becomes the highest number, which is -1 as a long.
+            labels = (found - np.uint64(1)).reshape(len(found), LABELS, -1).min(axis=2).view(np.int64)
             # The low bits tell hashes of one range apart.
-            short = sketches(batch.column("text")).astype(np.uint16)
-            yield pa.RecordBatch.from_pydict({"row": batch.column("row"), "sketch": pa.array([x.tobytes() for x in short], pa.binary())})
-
-    found = staged(docs.select(_row().alias("row"), "text").mapInArrow(describe, "row long, sketch binary"), "sketches")
-    return found.dropDuplicates(["row"]).withColumn("turn", F.xxhash64("row"))
+            yield pa.RecordBatch.from_pydict(
+                {"row": batch.column("row"), "sketch": pa.array([x.tobytes() for x in found.astype(np.uint16)], pa.binary()),
+                 "labels": pa.array(list(labels), pa.list_(pa.int64()))})
+
+    texts = staged(docs.select(_row().alias("row"), "text").mapInArrow(describe, "row long, sketch binary, labels array<long>")
+                   .dropDuplicates(["row"]), "sketches")
+    labels = texts.select("row", F.explode("labels").alias("label")).where("label <> -1")
+    shared = staged(labels.groupBy("label").agg(F.count("*").alias("copies")).where("copies > 1"), "shared-labels")
+    if shared.count() <= BROADCAST_KEYS:
+        shared = F.broadcast(shared)
+    copies = labels.join(shared, "label").groupBy("row").agg(F.max("copies").alias("copies"))
+    # The least of n exponential variables, each n times as long, is as long as one.
+    chance = (F.pmod(F.xxhash64("row"), F.lit(1 << 40)) + 1) / F.lit(float(1 << 40))
+    return texts.join(copies, "row", "left").select("row", "sketch", (-F.log(chance) * F.coalesce("copies", F.lit(1))).alias("turn"))
 
 
 def _recurring(candidates: DataFrame, texts: DataFrame) -> DataFrame:

@@ -183,6 +183,16 @@ def test_recurring_blocks_go_line_by_line(spark, height):
     assert all(got[i].text == "\n".join(own[i]) and got[i].dropped_lines == height for i in own)
 
 
+def test_copies_do_not_shield_a_recurring_line(spark):
+    line = " ".join(words(600, 10))
+    rows = [(i, "\n".join([" ".join(words(700 + i, 30)), line, " ".join(words(800 + i, 20))]), "") for i in range(12)]
+    copied = [" ".join(words(900 + k, 40)) for k in range(3)]
+    rows += [(100 + i, "\n".join([copied[0], line, *copied[1:], f"copy {i % 7}"]), "") for i in range(600)]
+    got = {r.doc_id: r for r in line_templates.drop_recurring_lines(spark.createDataFrame(rows, DOCS)).collect()}
+    assert not any(line in r.text for r in got.values())
+    assert all(text in got[100 + i].text for i in range(600) for text in copied)
+
+
 @pytest.mark.parametrize("model, column, bad", [(toxicity, "toxicity", "nasty brute"), (passage_quality, "quality", "!!! ### $$$")])
 def test_models_hold_on_unseen_documents(spark, nothing, model, column, bad):
     label = column == "toxicity"
