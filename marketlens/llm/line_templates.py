@@ -133,7 +133,9 @@ def _recurring(candidates: DataFrame, texts: DataFrame) -> DataFrame:
             yield batch.select(["template"]).filter(pa.array(found, pa.bool_()))
 
     order = Window.partitionBy("template").orderBy("turn", "row")
-    chosen = candidates.select("template", "row").join(texts.select("row", "turn"), "row") \
+    # A line that one document repeats counts once.
+    holders = candidates.select("template", "row").distinct()
+    chosen = holders.join(texts.select("row", "turn"), "row") \
         .withColumn("place", F.row_number().over(order)).where(F.col("place") <= COMPARED)
     held = chosen.select("template", "row").join(texts.select("row", "sketch"), "row") \
         .groupBy("template").agg(F.collect_list("sketch").alias("held")).where(F.size("held") >= LEAST_DOCUMENTS)

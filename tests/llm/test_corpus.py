@@ -193,6 +193,16 @@ def test_copies_do_not_shield_a_recurring_line(spark):
     assert all(text in got[100 + i].text for i in range(600) for text in copied)
 
 
+def test_lines_repeated_within_one_document_stay(spark):
+    refrain, footer = " ".join(words(1000, 6)), " ".join(words(1001, 9))
+    song = "\n".join(f"{' '.join(words(1100 + i, 12))}\n{refrain}" for i in range(30))
+    rows = [(1, song, ""), (2, "\n".join([" ".join(words(1200, 300)), *[footer] * 40]), "")]
+    rows += [(3 + i, " ".join(words(1300 + i, 30)) + "\n" + footer, "") for i in range(5)]
+    got = {r.doc_id: r for r in line_templates.drop_recurring_lines(spark.createDataFrame(rows, DOCS)).collect()}
+    assert got[1].text == song and got[1].dropped_lines == 0
+    assert got[2].dropped_lines == 40 and all(got[3 + i].dropped_lines == 1 for i in range(5))
+
+
 @pytest.mark.parametrize("model, column, bad", [(toxicity, "toxicity", "nasty brute"), (passage_quality, "quality", "!!! ### $$$")])
 def test_models_hold_on_unseen_documents(spark, nothing, model, column, bad):
     label = column == "toxicity"
