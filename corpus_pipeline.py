@@ -7,6 +7,7 @@ lost executor costs a re-read at most.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlens.llm import line_templates, ngram_join, packing, passage_quality, toxicity
 from marketlens.llm.queries import BYTE_END, table, vocabulary
@@ -31,10 +32,19 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def keep_first_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates: the one with the smallest doc_id."""
-    groups = ngram_join.near_duplicates(docs)
-    first = groups.where("doc_id = component_id OR component_id IS NULL").select("doc_id").distinct()
-    return docs.dropDuplicates(["doc_id"]).join(first, docs.doc_id.eqNullSafe(first.doc_id), "left_semi")
+    """One document of each group of near duplicates: the one with the smallest doc_id.
+
+    Rows are told apart by doc_id and text, so a missing or repeated doc_id
+    doesn't make unlike texts replace each other.  Texts without words all stay.
+    """
+    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
+    groups = ngram_join.near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text")) \
+        .select(F.col("doc_id").alias("_key"), "component_id", (F.col("n_shingles") == 0).alias("_wordless")).distinct()
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_key", "_wordless")
+    first = groups.join(keyed.select("_key", "doc_id").distinct(), "_key") \
+        .groupBy("component_id").agg(F.min(order).alias("first")).select("first._key", "first._wordless")
+    copy = F.when(F.col("_wordless"), F.monotonically_increasing_id()).otherwise(0)
+    return keyed.join(first, "_key").withColumn("_copy", copy).dropDuplicates(["_key", "_copy"]).select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

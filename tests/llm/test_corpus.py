@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from marketlens.llm import (
     fingerprints, line_templates, neighbours, ngram_join, packing, passage_quality, pieces, token_frames, toxicity,
     url_filters,
@@ -114,6 +115,17 @@ def test_near_duplicates_of_a_table_with_few_words(spark, text):
     assert len(grams) == 1 and first.tolist() == [0, 1]
 
 
+def test_only_near_duplicates_replace_each_other(spark):
+    text = [" ".join(words(1400 + i, 40)) for i in range(6)]
+    rows = [(None, text[0]), (None, text[1]), (None, text[1]), (7, text[2]), (7, text[3]), (7, text[3]), (5, text[4] + " end"),
+            (9, text[4]), (None, text[4]), (None, None), (None, None), (3, ""), (8, text[5])]
+    docs = spark.createDataFrame([(i, t, "e") for i, t in rows], DOCS)
+    got = corpus_pipeline.keep_first_copies(spark, docs, "")
+    want = [(None, text[0]), (None, text[1]), (7, text[2]), (7, text[3]), (5, text[4] + " end"), (None, None), (None, None),
+            (3, ""), (8, text[5])]
+    assert got.columns == docs.columns and sorted(map(str, want)) == sorted(str((r.doc_id, r.text)) for r in got.collect())
+
+
 def test_outlines_never_overstate_a_difference():
     rng = np.random.default_rng(5)
     for size, other, shared in ((1, 1, 0), (40, 50, 40), (900, 700, 650), (5000, 30, 10), (3000, 3000, 3000)):
