@@ -1,6 +1,6 @@
 """The corpus operators over a folder of tables, with production parameters.
 
-Each function reads `documents`, `labels`, `pages` or `embeddings` from a
+Each function reads `documents`, `labels`, `benchmark`, `pages` or `embeddings` from a
 folder, runs one operator over the whole table and returns one row per document,
 piece, page or search hit.  Vocabulary files are looked up in the folder that
 TOKENIZER_DIR names unless another one is given.
@@ -13,7 +13,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import fingerprints, line_templates, neighbours, ngram_join, packing, passage_quality, pieces, token_frames, toxicity, url_filters
+from marketlens.llm import (
+    exact_copies, fingerprints, line_templates, neighbours, ngram_join, packing, passage_quality, pieces, target_resampling,
+    token_alignment, token_frames, toxicity, url_filters,
+)
 from marketlens.llm.labelled import is_held_out
 from marketlens.llm.staging import staged
 from marketlens.session import scratch_path
@@ -100,3 +103,19 @@ def run_pieces(spark: SparkSession, folder: str) -> DataFrame:
     return pieces.decode_pieces(encoded, model).select(
         "doc_id", "n_ids", "ids_crc32", F.char_length("text").cast("long").alias("n_chars"),
         F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def run_token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the byte-level and the SentencePiece tokens of every document line up, and how usual its links are."""
+    return token_alignment.compare_tokenizers(
+        table(spark, folder, "documents"), vocabulary("byte_bpe_50k.json"), vocabulary("piece_bpe_32k.model"))
+
+
+def run_exact_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the exact copy that stays."""
+    return exact_copies.mark_copies(table(spark, folder, "documents"))
+
+
+def run_target_resampling(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's likeness to the benchmark's words, and its rank if it is among the tenth drawn."""
+    return target_resampling.draw_scores(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
