@@ -15,12 +15,10 @@ stays.  An empty table gives an empty result.  `docs` needs doc_id and text.
 from __future__ import annotations
 
 import hashlib
-import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.parquet as pq
 import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -28,40 +26,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marketlens.llm.encoding import text_batches
+from marketlens.llm.repeats import find_repeats
 from marketlens.llm.skew import join_counted
 from marketlens.llm.staging import staged
-from marketlens.llm.token_frames import open_files
 from marketlens.llm.words import text_bytes
-from marketlens.session import scratch_path
 
-# Hash bits beyond log2(documents): one text in 2^10 without a copy is suspected by chance.
-SPARE_BITS = 10
-# Hashes that one owner decodes at a time.
-OWNER_HASHES = 1 << 23
 NO_KEY = -(2**63)
 
-MESSAGES = "part int, owner int, count int, shift int, codes binary, repeated binary"
-REPLIES = "part int, owner int, seen binary"
-
-
-def golomb_encode(values: np.ndarray, shift: int) -> bytes:
-    """Ascending distinct integers from 0 as gaps: quotients by 2^shift in unary code, then the remainders."""
-    gaps = np.diff(values, prepend=-1) - 1
-    stops = np.cumsum((gaps >> shift) + 1)
-    unary = np.zeros(int(stops[-1]) if len(stops) else 0, np.uint8)
-    unary[stops - 1] = 1
-    rest = (gaps[:, None] >> np.arange(shift)) & 1
-    return np.packbits(np.concatenate([unary, rest.astype(np.uint8).ravel()])).tobytes()
-
-
-def golomb_decode(codes: bytes, count: int, shift: int) -> np.ndarray:
-    bits = np.unpackbits(np.frombuffer(codes, np.uint8))
-    stops = np.flatnonzero(bits[:len(bits) - count * shift])[:count]
-    start = stops[-1] + 1 if count else 0
-    rest = bits[start:start + count * shift].reshape(count, shift).astype(np.int64) @ (1 << np.arange(shift, dtype=np.int64))
-    gaps = (np.diff(stops, prepend=-1) - 1 << shift) + rest
-    return np.cumsum(gaps + 1) - 1
-
 
 def normal_texts(texts: pa.Array) -> list[memoryview]:
     """The UTF-8 bytes of each text with A-Z in lower case."""
@@ -70,86 +41,24 @@ def normal_texts(texts: pa.Array) -> list[memoryview]:
     return [data[i:j] for i, j in zip(bounds.tolist(), bounds[1:].tolist())]
 
 
-def short_hashes(texts: list[memoryview], bits: int) -> np.ndarray:
-    return np.fromiter((xxhash.xxh3_64_intdigest(x) >> 64 - bits for x in texts), np.int64, len(texts))
-
-
-def _send_hashes(docs: DataFrame, folder: str, bits: int, owner_bits: int) -> None:
-    """Write each partition's messages, one for each owner that has any of its hashes."""
-    inner = bits - owner_bits
-
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = [short_hashes(normal_texts(b.column("text")), bits) for b in text_batches(batches)]
-        if not found:
-            return
-        values, counts = np.unique(np.concatenate(found), return_counts=True)
-        owners = values >> inner
-        starts = np.flatnonzero(np.diff(owners, prepend=-1))
-        rows = []
-        for start, end in zip(starts, [*starts[1:], len(values)]):
-            shift = max(0, inner - int(end - start).bit_length())
-            rows.append((owners[start], end - start, shift, golomb_encode(values[start:end] - (owners[start] << inner), shift),
-                         np.packbits(counts[start:end] > 1).tobytes()))
-        owner, count, shift, codes, repeated = zip(*rows)
-        part = np.full(len(rows), TaskContext.get().partitionId(), np.int32)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(part), *(pa.array(np.array(x, np.int32)) for x in (owner, count, shift)), pa.array(codes), pa.array(repeated)],
-            ["part", "owner", "count", "shift", "codes", "repeated"])
-
-    docs.select("text").mapInArrow(send, MESSAGES).write.partitionBy("part").parquet(folder)
-
-
-def _answer(messages: DataFrame, folder: str) -> None:
-    """Write the owners' bitmaps for each partition: which of its hashes occur again, there or elsewhere."""
-    def answer(group: pa.Table) -> pa.Table:
-        rows = group.select(["count", "shift", "codes", "repeated"]).to_pylist()
-        sent = [golomb_decode(r["codes"], r["count"], r["shift"]) for r in rows]
-        values, counts = np.unique(np.concatenate(sent), return_counts=True)
-        shared = values[counts > 1]
-        seen = []
-        for row, own in zip(rows, sent):
-            repeated = np.unpackbits(np.frombuffer(row["repeated"], np.uint8), count=row["count"])
-            seen.append(np.packbits(repeated | np.isin(own, shared)).tobytes())
-        return pa.table([group["part"], group["owner"], pa.array(seen)], ["part", "owner", "seen"])
-
-    replies = messages.groupBy("owner").applyInArrow(answer, REPLIES)
-    replies.repartition("part").write.partitionBy("part").parquet(folder)
-
-
-def _cleared_hashes(root: str, part: int, bits: int, owner_bits: int) -> np.ndarray:
-    """The partition's hashes that occur once in the whole table."""
-    files, path = open_files(root)
-    sent, got = (f"{path}/{name}/part={part}" for name in ("messages", "replies"))
-    if any(x.type == pa.fs.FileType.NotFound for x in files.get_file_info([sent, got])):
-        return np.empty(0, np.int64)
-    seen = {r["owner"]: r["seen"] for r in pq.read_table(got, filesystem=files, partitioning=None).to_pylist()}
-    once = []
-    for row in pq.read_table(sent, filesystem=files, partitioning=None).to_pylist():
-        values = golomb_decode(row["codes"], row["count"], row["shift"]) + (row["owner"] << bits - owner_bits)
-        once.append(values[np.unpackbits(np.frombuffer(seen[row["owner"]], np.uint8), count=row["count"]) == 0])
-    return np.sort(np.concatenate(once))
+def text_hashes(texts: list[memoryview]) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, texts), np.uint64, len(texts))
 
 
 def _marked(docs: DataFrame, whole_rows: bool) -> DataFrame:
     """Every row with a number, its text's digest, and the text's bytes if it is a suspect; `whole_rows` adds all columns."""
-    spark = docs.sparkSession
-    root = scratch_path(spark, "fingerprints")
-    total = docs.count()
-    owners = max(int(spark.conf.get("spark.sql.shuffle.partitions")), total // OWNER_HASHES)
-    owner_bits = math.ceil(math.log2(owners + 1))
-    bits = max(total.bit_length() + SPARE_BITS, owner_bits)
-    _send_hashes(docs, f"{root}/messages", bits, owner_bits)
-    _answer(spark.read.schema(MESSAGES).parquet(f"{root}/messages"), f"{root}/replies")
+    def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        for batch in text_batches(batches):
+            yield text_hashes(normal_texts(batch.column("text")))
+
+    repeats = find_repeats(docs.select("text"), hashes, docs.count())
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, place, once = TaskContext.get().partitionId(), 0, None
+        part, place, single = TaskContext.get().partitionId(), 0, None
         for batch in text_batches(batches):
-            if once is None:
-                # Rows that were in another partition when the hashes were sent aren't found here: they are suspects.
-                once = np.append(_cleared_hashes(root, part, bits, owner_bits), -1 + (1 << 63))
+            single = repeats.single(part) if single is None else single
             texts = normal_texts(batch.column("text"))
-            hashes = short_hashes(texts, bits)
-            alone = once[np.searchsorted(once, hashes)] == hashes
+            alone = repeats.alone(single, text_hashes(texts))
             columns = {
                 "doc_id": batch.column("doc_id"), "number": (part << 40) + place + np.arange(len(texts)),
                 "text_sha256": [hashlib.sha256(x).hexdigest() for x in texts],

@@ -119,7 +119,7 @@ def compare_with_next(docs: DataFrame) -> DataFrame:
 
     The next text is that of the next smaller doc_id, and the largest one after
     the smallest; a NULL doc_id comes last and rows with equal doc_id go by
-    text.  The edited copy has its second half (rounded down) replaced by the
+    their text's hash.  The edited copy has its second half (rounded down) replaced by the
     beginning of the next text.  The text is shuffled once, by range of doc_id;
     only the first and last text of each range are kept aside to be paired with
     those of its neighbours.  A single row is its own next.
@@ -156,8 +156,10 @@ def compare_with_next(docs: DataFrame) -> DataFrame:
 
     types = {"long": pa.int64(), "int": pa.int32(), "string": pa.string(), "double": pa.float64()}
     shape = pa.schema([(name, types[kind]) for name, kind in (x.split() for x in schema.split(", "))])
+    # The driver samples the keys of a range split, so they hold the text's hash and not the text.
+    order = F.desc("doc_id"), F.xxhash64("text")
     ordered = docs.select(F.col("doc_id").cast("long"), "text") \
-        .repartitionByRange(F.desc("doc_id"), "text").sortWithinPartitions(F.desc("doc_id"), "text")
+        .repartitionByRange(*order).sortWithinPartitions(*order, "text")
     rows = staged(ordered.mapInArrow(walk, schema), "fingerprints")
     ends = rows.where("place = 'head'")
     # One row a range: which range comes next, and the first one after the last.

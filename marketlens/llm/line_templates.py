@@ -9,7 +9,12 @@ A template recurs if several documents that are unlike each other hold it,
 however many lines around it recur too.  Copies of a whole document repeat all
 its lines as well, but are alike; they are left to document-level deduplication.
 For each template a few of its documents are compared, by minima of their
-n-gram hashes.
+n-gram hashes; where those don't settle it, all are.
+
+A short line is also written by people who never read each other.  A line of w
+plain words (those without digits) therefore recurs only if `least_documents`
+different texts hold it, three times as many for each word that it has less than
+four, and in any case one text in 3^w of the corpus.  Rows of numbers always stay.
 """
 
 from __future__ import annotations
@@ -32,7 +37,9 @@ STRETCHES = 4
 LEAST_WORDS = 8
 # A recurring template stands in so many documents that are unlike each other.
 LEAST_DOCUMENTS = 3
-# Documents of a template that are compared.
+# Lines with fewer plain words must stand in more documents, by this factor a word.
+SURE_WORDS, RARER = 4, 3
+# Documents of a template that are compared first.
 COMPARED = 16
 # Near copies share 80 % of their n-grams; the estimate from a sketch can be lower by chance.
 ALIKE = 0.7
@@ -45,15 +52,15 @@ _SALTS = steps(STRETCHES + 2)
 _DIGIT = np.zeros(256, bool)
 _DIGIT[48:58] = True
 
-LINES = "row long, line int, template long"
+LINES = "row long, line int, template long, plain int"
 
 
 def line_templates(texts: pa.Array) -> tuple[np.ndarray, ...]:
-    """Text number, line number and template hashes (one row of 4 a line) of every line with words."""
+    """Text number, line number, template hashes (one row of 4 a line) and plain words of every line with words."""
     words = split_words(texts)
     if not len(words.starts):
         none = np.empty(0, np.int64)
-        return none, none, np.empty((0, STRETCHES), np.uint64)
+        return none, none, np.empty((0, STRETCHES), np.uint64), none
     breaks = np.concatenate([[0], np.cumsum(words.raw == 10)])
     owner = np.repeat(np.arange(len(texts)), np.diff(words.first))
     line = breaks[words.starts]
@@ -72,7 +79,7 @@ def line_templates(texts: pa.Array) -> tuple[np.ndarray, ...]:
     for k in range(STRETCHES):
         rest = whole - np.add.reduceat(np.where(stretch == k, salted, 0), starts)
         templates[:, k] = mix(leaf ^ mix(np.where(counts < LEAST_WORDS, whole, rest + _SALTS[k + 2])))
-    return owner[starts], line[starts] - breaks[words.bounds[owner[starts]]], templates
+    return owner[starts], line[starts] - breaks[words.bounds[owner[starts]]], templates, np.add.reduceat(~digits, starts, dtype=np.int64)
 
 
 def sketches(texts: pa.Array) -> np.ndarray:
@@ -86,19 +93,23 @@ def sketches(texts: pa.Array) -> np.ndarray:
     return found.reshape(len(texts), -1)
 
 
-def recurs(held: np.ndarray) -> bool:
-    """Whether LEAST_DOCUMENTS of the sketches (one a row) are unlike each other."""
-    for _ in range(LEAST_DOCUMENTS - 1):
+def unlike(held: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Whether each sketch (one a row) is unlike `other`, one sketch or one a row."""
+    either = (held != 0) | (other != 0)
+    return ((held == other) & either).sum(axis=1) < ALIKE * either.sum(axis=1)
+
+
+def recurs(held: np.ndarray, least: int = LEAST_DOCUMENTS) -> bool:
+    """Whether so many of the sketches (one a row) are unlike each other."""
+    for _ in range(least - 1):
         if not len(held):
             return False
-        either = (held != 0) | (held[0] != 0)
-        shared = (held == held[0]) & either
-        held = held[shared.sum(axis=1) < ALIKE * either.sum(axis=1)]
+        held = held[unlike(held, held[0])]
     return len(held) > 0
 
 
 def _texts(docs: DataFrame) -> DataFrame:
-    """row, its sketch, and turn, by which documents are chosen for comparison: the lowest first.
+    """row, its sketch, its copies, and turn, by which documents are chosen for comparison: the lowest first.
 
     A document with many copies gets a late turn, so that a group of copies is
     chosen about as often as one other document, however large it is.
@@ -122,42 +133,81 @@ def _texts(docs: DataFrame) -> DataFrame:
     copies = labels.join(shared, "label").groupBy("row").agg(F.max("copies").alias("copies"))
     # The least of n exponential variables, each n times as long, is as long as one.
     chance = (F.pmod(F.xxhash64("row"), F.lit(1 << 40)) + 1) / F.lit(float(1 << 40))
-    return texts.join(copies, "row", "left").select("row", "sketch", (-F.log(chance) * F.coalesce("copies", F.lit(1))).alias("turn"))
+    return texts.join(copies, "row", "left").withColumn("copies", F.coalesce("copies", F.lit(1))).select(
+        "row", "sketch", "copies", (-F.log(chance) * F.col("copies")).alias("turn"))
 
 
-def _recurring(candidates: DataFrame, texts: DataFrame) -> DataFrame:
-    """The templates of `candidates` that documents unlike each other hold."""
+def _needed(least: int, total: int):
+    """The different texts that must hold a line with `plain` plain words, in a corpus of `total` rows."""
+    fewer = F.greatest(F.lit(0), SURE_WORDS - F.col("plain"))
+    return F.greatest(F.lit(least) * F.pow(F.lit(float(RARER)), fewer), F.lit(total) / F.pow(F.lit(float(RARER)), F.col("plain")))
+
+
+def _recurring(candidates: DataFrame, texts: DataFrame, least: int, total: int) -> DataFrame:
+    """The templates of `candidates` that enough documents unlike each other hold."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [recurs(np.frombuffer(b"".join(x), np.uint16).reshape(len(x), -1)) for x in batch.column("held").to_pylist()]
-            yield batch.select(["template"]).filter(pa.array(found, pa.bool_()))
-
+            found = [recurs(np.frombuffer(b"".join(x), np.uint16).reshape(len(x), -1), least) for x in batch.column("held").to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column("template"), pa.array(found, pa.bool_())], ["template", "found"])
+
+    # A line that one document repeats counts once, and so do the copies of a text.
+    holders = staged(candidates.groupBy("template", "row").agg(F.min("plain").alias("plain"))
+                     .join(texts.select("row", "turn", "copies"), "row"), "holders")
+    often = holders.groupBy("template").agg(
+        F.min("plain").alias("plain"), F.sum(1 / F.col("copies")).alias("different"), F.count("*").alias("holders"))
+    # Texts that share a long passage look like copies here. The comparison below tells them apart, and where it is
+    # all that a line needs, copies count too.
+    needed = _needed(least, total)
+    enough = F.when(needed > least, F.ceil("different") >= needed).otherwise(F.col("holders") >= least)
+    often = staged(often.where(enough).select("template", "holders"), "often")
     order = Window.partitionBy("template").orderBy("turn", "row")
-    # A line that one document repeats counts once.
-    holders = candidates.select("template", "row").distinct()
-    chosen = holders.join(texts.select("row", "turn"), "row") \
-        .withColumn("place", F.row_number().over(order)).where(F.col("place") <= COMPARED)
+    chosen = holders.join(often, "template", "left_semi") \
+        .withColumn("place", F.row_number().over(order)).where(F.col("place") <= max(COMPARED, least))
     held = chosen.select("template", "row").join(texts.select("row", "sketch"), "row") \
-        .groupBy("template").agg(F.collect_list("sketch").alias("held")).where(F.size("held") >= LEAST_DOCUMENTS)
-    return held.mapInArrow(compare, "template long")
+        .groupBy("template").agg(F.collect_list("sketch").alias("held"))
+    compared = staged(held.mapInArrow(compare, "template long, found boolean"), "compared")
+    open_ones = compared.where("NOT found").join(often.where(F.col("holders") > max(COMPARED, least)), "template").select("template")
+    return compared.where("found").select("template").unionByName(_settled(open_ones, holders, texts, least))
+
+
+def _settled(templates: DataFrame, holders: DataFrame, texts: DataFrame, least: int) -> DataFrame:
+    """Those of `templates` that recur, judged by all documents that hold them.
+
+    Each turn takes one document of a template and leaves only those unlike it.
+    """
+    def leave(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own, other = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint16).reshape(batch.num_rows, -1)
+                          for c in ("sketch", "other"))
+            yield batch.select(["template", "turn", "sketch"]).filter(pa.array(unlike(own, other)))
+
+    left = holders.join(templates, "template", "left_semi").select("template", "row", "turn") \
+        .join(texts.select("row", "sketch"), "row").drop("row")
+    for _ in range(least - 1):
+        first = left.groupBy("template").agg(F.min_by("sketch", "turn").alias("other"))
+        left = staged(left.join(first, "template").mapInArrow(leave, "template long, turn double, sketch binary"), "unlike")
+    return left.select("template").distinct()
 
 
-def recurring_lines(docs: DataFrame) -> DataFrame:
+def recurring_lines(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS) -> DataFrame:
     """row (a hash of doc_id and text) and the numbers, from 0, of its lines that follow a recurring template."""
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches, BATCH_BYTES):
-            owner, line, templates = line_templates(batch.column("text"))
+            owner, line, templates, plain = line_templates(batch.column("text"))
             row = batch.column("row").to_numpy()[owner]
             # All four templates of a short line are the same.
             for k in range(STRETCHES):
-                own = np.ones(len(row), bool) if k == 0 else templates[:, k] != templates[:, 0]
+                own = plain > 0 if k == 0 else (templates[:, k] != templates[:, 0]) & (plain > 0)
                 yield pa.RecordBatch.from_pydict(
-                    {"row": row[own], "line": pa.array(line[own], pa.int32()), "template": templates[own, k].view(np.int64)})
+                    {"row": row[own], "line": pa.array(line[own], pa.int32()), "template": templates[own, k].view(np.int64),
+                     "plain": pa.array(plain[own], pa.int32())})
 
+    total = docs.count()
     lines = staged(docs.select(_row().alias("row"), "text").mapInArrow(parse, LINES), "lines")
-    often = lines.groupBy("template").count().where(F.col("count") >= LEAST_DOCUMENTS).select("template")
+    often = lines.groupBy("template").agg(F.count("*").alias("places"), F.min("plain").alias("plain")) \
+        .where(F.col("places") >= _needed(least_documents, total)).select("template")
     candidates = staged(lines.join(often, "template", "left_semi"), "repeated-lines")
-    recurring = staged(_recurring(candidates, _texts(docs)), "recurring-templates")
+    recurring = staged(_recurring(candidates, _texts(docs), least_documents, total), "recurring-templates")
     return (candidates.join(recurring, "template", "left_semi")
             .groupBy("row").agg(F.sort_array(F.collect_set("line")).alias("lines")))
 
@@ -166,21 +216,23 @@ def _row():
     return F.xxhash64("doc_id", "text")
 
 
-def drop_recurring_lines(docs: DataFrame) -> DataFrame:
+def drop_recurring_lines(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS) -> DataFrame:
     """`docs` without the lines that recur across documents, and `dropped_lines`, their number.
 
-    `docs` needs doc_id and text; other columns stay, except that n_chars, where
-    there is one, follows the text.  A text keeps its other lines, blank ones
+    `docs` needs doc_id and text; other columns stay, whatever their names,
+    except that n_chars, where there is one, follows the text, and a column
+    `dropped_lines` is replaced.  A text keeps its other lines, blank ones
     included; NULL stays NULL.
     """
     names = [c for c in docs.columns if c != "dropped_lines"]
-    drops = recurring_lines(docs).select(F.col("row").alias("_row"), F.col("lines").alias("_lines"))
-    joined = docs.select(*names).withColumn("_row", _row()).join(drops, "_row", "left")
-    kept = F.array_join(F.filter(F.split("text", "\n", -1), lambda x, i: ~F.array_contains("_lines", i)), "\n")
-    text = F.when(F.col("_lines").isNull(), F.col("text")).otherwise(kept)
-    changed = {"text": text, "dropped_lines": F.coalesce(F.size("_lines"), F.lit(0))}
-    result = joined.withColumns(changed)
+    drops = recurring_lines(docs.select("doc_id", "text"), least_documents)
+    whole = docs.select(_row().alias("row"), F.struct(*(F.col(f"`{c}`") for c in names)).alias("whole"))
+    text = F.col("whole.text")
+    kept = F.array_join(F.filter(F.split(text, "\n", -1), lambda x, i: ~F.array_contains("lines", i)), "\n")
+    changed = {"text": F.when(F.col("lines").isNull(), text).otherwise(kept)}
     if "n_chars" in names:
-        result = result.withColumn("n_chars", F.when(F.col("_lines").isNull(), F.col("n_chars")).otherwise(
-            F.char_length("text").cast(docs.schema["n_chars"].dataType)))
-    return result.select(*names, "dropped_lines")
+        changed["n_chars"] = F.when(F.col("lines").isNull(), F.col("whole.n_chars")).otherwise(
+            F.char_length(kept).cast(docs.schema["n_chars"].dataType))
+    return whole.join(drops, "row", "left").select(
+        *(changed.get(c, F.col("whole").getField(c)).alias(c) for c in names),
+        F.coalesce(F.size("lines"), F.lit(0)).alias("dropped_lines"))

@@ -19,11 +19,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.llm.columns import set_aside
 from marketlens.llm.components import components
 from marketlens.llm.encoding import text_batches
+from marketlens.llm.repeats import find_repeats
 from marketlens.llm.staging import staged
 from marketlens.llm.words import mix, powers, run_hashes, split_words, steps
 
@@ -225,9 +228,13 @@ def _sets(docs: DataFrame) -> DataFrame:
     return staged(docs.mapInArrow(describe, f"{names}, detail binary"), "sets")
 
 
-def _meetings(docs: DataFrame) -> DataFrame:
-    """(meeting, node, size): nodes that share a fragment; the same company is listed about once."""
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _meetings(docs: DataFrame, grams: int) -> DataFrame:
+    """(meeting, node, size): nodes that share a fragment; the same company is listed about once.
+
+    Only fragments that occur more than once are shuffled; `grams` is the number
+    of n-grams of all sets.
+    """
+    def fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
         seen = np.empty(0, np.uint64)  # nodes of this task: copies add nothing
         for batch in text_batches(batches, BATCH_BYTES):
             grams, first = shingles(batch.column("text"))
@@ -238,8 +245,14 @@ def _meetings(docs: DataFrame) -> DataFrame:
             fresh &= ~np.isin(nodes, seen)
             seen = np.concatenate([seen, nodes[fresh]])
             owner, keys = owner[fresh[owner]], keys[fresh[owner]]
-            yield pa.RecordBatch.from_pydict({"fragment": keys.view(np.int64), "node": nodes[owner].view(np.int64),
-                                              "size": pa.array(np.diff(first)[owner], pa.int32())})
+            yield keys, nodes[owner], np.diff(first)[owner]
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        single = repeats.single(TaskContext.get().partitionId())
+        for keys, nodes, sizes in fragments(batches):
+            again = ~repeats.alone(single, keys)
+            yield pa.RecordBatch.from_pydict({"fragment": keys[again].view(np.int64), "node": nodes[again].view(np.int64),
+                                              "size": pa.array(sizes[again], pa.int32())})
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = pa.Table.from_batches(list(batches) or [pa.RecordBatch.from_pydict(
@@ -264,8 +277,9 @@ def _meetings(docs: DataFrame) -> DataFrame:
                                               "node": nodes[keep], "size": sizes[keep]})
 
     common = common_slots(docs)
-    fragments = docs.mapInArrow(cut, "fragment long, node long, size int").repartition("fragment")
-    return staged(fragments.mapInArrow(meet, "meeting long, node long, size int").distinct(), "meetings")
+    repeats = find_repeats(docs, lambda batches: (keys for keys, *_ in fragments(batches)), grams)
+    shared = docs.mapInArrow(cut, "fragment long, node long, size int").repartition("fragment")
+    return shared.mapInArrow(meet, "meeting long, node long, size int").distinct()
 
 
 def _parts(docs: DataFrame, chosen: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -352,7 +366,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     sets = _sets(docs)
     shapes = sets.where("node IS NOT NULL").select("node", *OUTLINE).dropDuplicates(["node"])
-    meetings = staged(_meetings(docs).join(shapes, "node"), "outlined")
+    grams = sets.agg(F.sum("n_shingles")).first()[0] or 0
+    meetings = staged(_meetings(docs, grams).join(shapes, "node"), "meetings")
     # One document stands for each node.
     chosen = staged(sets.join(meetings.select("node").distinct(), "node", "left_semi")
                     .groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.any_value("detail").alias("detail")), "chosen")
@@ -379,3 +394,20 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     named = nodes.join(lowest, "label").select("node", "component_id")
     return sets.join(named, "node", "left").select(
         "doc_id", "n_shingles", F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"))
+
+
+def drop_near_copies(docs: DataFrame) -> DataFrame:
+    """One row of `docs` for each group of near duplicates, the one with the smallest doc_id, with all its columns.
+
+    Rows are told apart by doc_id and text, so a missing or repeated doc_id
+    doesn't make unlike texts replace each other.  Texts without words all stay.
+    """
+    keyed, restored = set_aside(docs, "doc_id", "text")
+    keyed = keyed.withColumn("key", F.xxhash64("doc_id", "text"))
+    groups = near_duplicates(keyed.select(F.col("key").alias("doc_id"), "text")).select(
+        F.col("doc_id").alias("key"), "component_id", (F.col("n_shingles") == 0).alias("wordless")).distinct()
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "key", "wordless")
+    first = groups.join(keyed.select("key", "doc_id").distinct(), "key") \
+        .groupBy("component_id").agg(F.min(order).alias("first")).select("first.key", "first.wordless")
+    copy = F.when(F.col("wordless"), F.monotonically_increasing_id()).otherwise(0)
+    return keyed.join(first, "key").withColumn("copy", copy).dropDuplicates(["key", "copy"]).select(*restored)

@@ -126,6 +126,18 @@ def test_only_near_duplicates_replace_each_other(spark):
     assert got.columns == docs.columns and sorted(map(str, want)) == sorted(str((r.doc_id, r.text)) for r in got.collect())
 
 
+@pytest.mark.parametrize("stage", [corpus_pipeline.keep_good, corpus_pipeline.drop_toxic, corpus_pipeline.keep_first_copies])
+def test_pipeline_stages_return_clashing_columns_unchanged(spark, tmp_path, stage):
+    names = ["quality", "toxicity", "key", "copy", "wordless", "node", "a.b"]
+    rows = [(i, " ".join(words(i, 40)), *range(7)) for i in range(60)]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", *names])
+    docs.select("doc_id", "text").write.parquet(f"{tmp_path}/documents.parquet")
+    labels = spark.createDataFrame([(i, 1, 0) for i in range(60)], "doc_id long, quality int, toxic int")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    got = stage(spark, docs, str(tmp_path))
+    assert got.columns == docs.columns and sorted(map(tuple, got.collect())) == rows
+
+
 def test_outlines_never_overstate_a_difference():
     rng = np.random.default_rng(5)
     for size, other, shared in ((1, 1, 0), (40, 50, 40), (900, 700, 650), (5000, 30, 10), (3000, 3000, 3000)):
@@ -205,6 +217,28 @@ def test_copies_do_not_shield_a_recurring_line(spark):
     assert all(text in got[100 + i].text for i in range(600) for text in copied)
 
 
+def test_short_lines_and_rows_of_numbers_stay(spark):
+    notice = "This invented notice of the test stands under every page of the site"
+    rows = [(i, "\n".join([" ".join(words(1500 + i, 30)), "Yes.", f"{i}.5 {i * 7} 12", notice, "Thank you."]), "") for i in range(5)]
+    got = spark.createDataFrame(rows, DOCS).withColumns({"row": F.lit(1), "lines": F.lit("x"), "_row": F.lit("y"), "a.b": F.lit(2)})
+    got = line_templates.drop_recurring_lines(got)
+    assert got.columns == ["doc_id", "text", "extra", "row", "lines", "_row", "a.b", "dropped_lines"]
+    for r in got.collect():
+        assert r.text == rows[r.doc_id][1].replace(f"{notice}\n", "") and (r.row, r.lines, r["a.b"], r.dropped_lines) == (1, "x", 2, 1)
+
+
+def test_a_line_is_found_behind_many_near_copies(spark):
+    """The first documents compared may all be near copies; the others decide then."""
+    near = " ".join(words(1601, 200))
+    sketches = line_templates.sketches(pa.array([f"{near} end{i}" for i in range(40)] + [" ".join(words(1700 + i, 60)) for i in range(2)]))
+    held = spark.createDataFrame([(1, i, 12, float(i), 1) for i in range(42)], "template long, row long, plain int, turn double, copies int")
+    texts = spark.createDataFrame([(i, x.astype(np.uint16).tobytes()) for i, x in enumerate(sketches)], "row long, sketch binary")
+    one = spark.createDataFrame([(1,)], "template long")
+    assert not line_templates.recurs(sketches[:16].astype(np.uint16))
+    assert line_templates._settled(one, held, texts, 3).count() == 1
+    assert line_templates._settled(one, held.where("row < 41"), texts, 3).count() == 0
+
+
 def test_lines_repeated_within_one_document_stay(spark):
     refrain, footer = " ".join(words(1000, 6)), " ".join(words(1001, 9))
     song = "\n".join(f"{' '.join(words(1100 + i, 12))}\n{refrain}" for i in range(30))

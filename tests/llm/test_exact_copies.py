@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from marketlens.llm import exact_copies
+from marketlens.llm import exact_copies, repeats
 
 from .odd_texts import documents
 
@@ -32,8 +32,8 @@ def grouped(rows):
 @pytest.mark.parametrize("count, shift", [(0, 3), (1, 0), (1, 20), (5000, 0), (5000, 7), (70, 30)])
 def test_golomb_codes_come_back(count, shift):
     values = np.unique(np.random.default_rng(count).integers(0, max(1, count) << shift, count))
-    codes = exact_copies.golomb_encode(values, shift)
-    assert exact_copies.golomb_decode(codes, len(values), shift).tolist() == values.tolist()
+    codes = repeats.golomb_encode(values, shift)
+    assert repeats.golomb_decode(codes, len(values), shift).tolist() == values.tolist()
     assert len(codes) <= len(values) * (shift + 3) / 8 + 1
 
 
@@ -64,5 +64,6 @@ def test_an_empty_table(spark):
     assert exact_copies.drop_copies(nothing).count() == 0
 
 
-def test_rows_that_moved_since_the_hashes_were_sent_are_suspects(spark, tmp_path):
-    assert exact_copies._cleared_hashes(str(tmp_path), 3, 20, 4).tolist() == []
+def test_hashes_of_an_unknown_partition_count_as_repeated(tmp_path):
+    answers = repeats.Repeats(str(tmp_path), 20, 4)
+    assert not answers.alone(answers.single(3), np.arange(5, dtype=np.uint64) << np.uint64(44)).any()
