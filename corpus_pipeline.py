@@ -1,15 +1,15 @@
 """From raw documents to packed training sequences, stage by stage.
 
-Each stage reads what the one before has written, so a run can be resumed and a
-lost executor costs a re-read at most.
+Each stage reads what the one before has written, so a lost executor costs a
+re-read at most.  Every run writes folders of its own.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from marketlens.llm import line_templates, ngram_join, packing, passage_quality, toxicity
+from marketlens.llm.columns import set_aside
 from marketlens.llm.queries import BYTE_END, table, vocabulary
 from marketlens.llm.staging import staged
 
@@ -17,13 +17,15 @@ from marketlens.llm.staging import staged
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality model doesn't reject."""
     model = passage_quality.fit(table(spark, sf_dir, "documents"), table(spark, sf_dir, "labels"))
-    return passage_quality.score(docs, model).where("quality >= 0.3").drop("quality")
+    docs, restored = set_aside(docs, "text")
+    return passage_quality.score(docs, model).where("quality >= 0.3").select(*restored)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity model doesn't reject."""
     model = toxicity.fit(table(spark, sf_dir, "documents"), table(spark, sf_dir, "labels"))
-    return toxicity.score(docs, model).where("toxicity < 0.5").drop("toxicity")
+    docs, restored = set_aside(docs, "text")
+    return toxicity.score(docs, model).where("toxicity < 0.5").select(*restored)
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,19 +34,8 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def keep_first_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates: the one with the smallest doc_id.
-
-    Rows are told apart by doc_id and text, so a missing or repeated doc_id
-    doesn't make unlike texts replace each other.  Texts without words all stay.
-    """
-    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
-    groups = ngram_join.near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text")) \
-        .select(F.col("doc_id").alias("_key"), "component_id", (F.col("n_shingles") == 0).alias("_wordless")).distinct()
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_key", "_wordless")
-    first = groups.join(keyed.select("_key", "doc_id").distinct(), "_key") \
-        .groupBy("component_id").agg(F.min(order).alias("first")).select("first._key", "first._wordless")
-    copy = F.when(F.col("_wordless"), F.monotonically_increasing_id()).otherwise(0)
-    return keyed.join(first, "_key").withColumn("_copy", copy).dropDuplicates(["_key", "_copy"]).select(*docs.columns)
+    """One document of each group of near duplicates: the one with the smallest doc_id."""
+    return ngram_join.drop_near_copies(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
