@@ -38,6 +38,11 @@ def encoder(path: str) -> "WordEncoder":
     return _ENCODERS[path]
 
 
+def free_encoders() -> None:
+    """Drop the encoders that earlier tasks left in this Python worker, for tasks that need the memory themselves."""
+    _ENCODERS.clear()
+
+
 class WordEncoder:
     """Encodes arrays of texts to flat token ids."""
 

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from marketlens.llm.columns import set_aside
 from marketlens.llm.components import components
-from marketlens.llm.encoding import text_batches
+from marketlens.llm.encoding import free_encoders, text_batches
 from marketlens.llm.repeats import find_repeats
 from marketlens.llm.staging import staged
 from marketlens.llm.words import mix, powers, run_hashes, split_words, steps
@@ -216,6 +216,7 @@ def least_difference(one: bytes, other: bytes) -> int:
 def _sets(docs: DataFrame) -> DataFrame:
     """doc_id, n_shingles, node, the key of the document's set (NULL if it has none), and the set's outlines."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_encoders()
         for batch in text_batches(batches, BATCH_BYTES):
             grams, first = shingles(batch.column("text"))
             sizes = np.diff(first)

@@ -26,6 +26,9 @@ PARTITION_PIECES = 10_000
 # A sequence is loose if more than this share of it is empty.
 LOOSE = 1 / 256
 
+# Text bytes encoded at a time.
+BATCH_BYTES = 2_000_000
+
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -37,7 +40,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = C
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = encoder(tokenizer)
-        for batch in text_batches(batches):
+        for batch in text_batches(batches, BATCH_BYTES):
             ids, counts = words.encode(batch.column("text"))
             ends = np.cumsum(counts)
             ids = np.insert(ids, ends, end_id).astype("<u4")

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from marketlens.llm.encoding import text_batches
+from marketlens.llm.encoding import free_encoders, text_batches
 from marketlens.llm.labelled import training_sample
 from marketlens.llm.words import mix, split_words
 
@@ -173,6 +173,7 @@ def score(docs: DataFrame, model: AttentionModel) -> DataFrame:
     A NULL or empty text is judged as one passage without characters.
     """
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_encoders()
         for batch in text_batches(batches, BATCH_BYTES):
             rows = model.score(*passages(batch.column("text"))) if batch.num_rows else np.empty(0)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(rows)],

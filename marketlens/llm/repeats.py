@@ -111,13 +111,15 @@ def find_repeats(table: DataFrame, hashes: Callable[[Iterator[pa.RecordBatch]],
 
     def answer(group: pa.Table) -> pa.Table:
         rows = group.select(["count", "shift", "codes", "repeated"]).to_pylist()
-        sent = [golomb_decode(r["codes"], r["count"], r["shift"]) for r in rows]
-        values, counts = np.unique(np.concatenate(sent), return_counts=True)
-        shared = values[counts > 1]
-        seen = []
-        for row, own in zip(rows, sent):
+        sent = np.concatenate([golomb_decode(r["codes"], r["count"], r["shift"]) for r in rows])
+        values, counts = np.unique(sent, return_counts=True)
+        shared = np.append(values[counts > 1], np.iinfo(np.int64).max)
+        again = shared[np.searchsorted(shared, sent)] == sent
+        seen, place = [], 0
+        for row in rows:
             repeated = np.unpackbits(np.frombuffer(row["repeated"], np.uint8), count=row["count"])
-            seen.append(np.packbits(repeated | np.isin(own, shared)).tobytes())
+            seen.append(np.packbits(repeated | again[place:place + row["count"]]).tobytes())
+            place += row["count"]
         return pa.table([group["part"], group["owner"], pa.array(seen)], ["part", "owner", "seen"])
 
     table.mapInArrow(send, MESSAGES).write.partitionBy("part").parquet(f"{found.root}/messages")

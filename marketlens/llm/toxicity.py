@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from marketlens.llm.encoding import text_batches
+from marketlens.llm.encoding import free_encoders, text_batches
 from marketlens.llm.labelled import training_sample
 from marketlens.llm.words import Words, mix, split_words, steps
 
@@ -171,6 +171,7 @@ def score(docs: DataFrame, model: FactorizationMachine) -> DataFrame:
     A NULL or empty text has no terms and gets the score of the bias alone.
     """
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_encoders()
         for batch in text_batches(batches, BATCH_BYTES):
             owner, term = _known_terms(batch.column("text"), model.slots)
             yield pa.RecordBatch.from_arrays(
