@@ -10,6 +10,8 @@ recurrence e_t = (1 - a) * e_(t-1) + a * x_t seeded with the first value.
 
 from __future__ import annotations
 
+from dataclasses import dataclass, field
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -25,50 +27,73 @@ def smooth(values: np.ndarray, alpha: float) -> np.ndarray:
     return pd.Series(values, dtype="float64").ewm(alpha=alpha, adjust=False).mean().to_numpy()
 
 
-def _hide_before(values: np.ndarray, first_row: int) -> np.ndarray:
-    out = values.astype(float).copy()
-    out[: first_row - 1] = np.nan
-    return out
+@dataclass
+class IndicatorState:
+    """What the indicators of a series remember after its last row."""
+
+    rows: int = 0
+    close: float = np.nan
+    ema_12: float = np.nan
+    ema_26: float = np.nan
+    signal: float = np.nan
+    gain: float = np.nan
+    loss: float = np.nan
+    atr: float = np.nan
+    ranges: list[float] = field(default_factory=list)  # true ranges of the first 14 rows
+
+
+def _carry_on(before: float, values: np.ndarray, alpha: float) -> np.ndarray:
+    """Exponential smoothing that continues from its value before."""
+    return smooth(values, alpha) if np.isnan(before) else smooth(np.append(before, values), alpha)[1:]
 
 
-def indicator_recurrences(close: np.ndarray, true_range: np.ndarray) -> dict[str, np.ndarray]:
-    """Recursive indicators of one time-ordered series; rows count from 1."""
-    n = len(close)
-    close = np.asarray(close, dtype=float)
-    ema12 = smooth(close, 2.0 / 13.0)
-    ema26 = smooth(close, 2.0 / 27.0)
+def continue_recurrences(state: IndicatorState, close: np.ndarray, true_range: np.ndarray) -> dict[str, np.ndarray]:
+    """Recursive indicators of a series' next rows, at least one; `state` moves on with them.
+
+    However a series is cut, its parts give the same values as the whole.
+    """
+    close, true_range = np.asarray(close, dtype=float), np.asarray(true_range, dtype=float)
+    n, before = len(close), state.rows
+    row = before + np.arange(1, n + 1)
+    ema12 = _carry_on(state.ema_12, close, 2.0 / 13.0)
+    ema26 = _carry_on(state.ema_26, close, 2.0 / 27.0)
     macd_line = ema12 - ema26
     signal = np.full(n, np.nan)
-    if n >= 26:
-        signal[25:] = smooth(macd_line[25:], 0.2)
-    macd = _hide_before(macd_line, 26)
-    signal = _hide_before(signal, 34)
-
-    diff = np.diff(close, prepend=close[:1]) if n else np.array([], dtype=float)
-    gain = smooth(np.maximum(diff, 0.0), 1.0 / 14.0)
-    loss = smooth(np.maximum(-diff, 0.0), 1.0 / 14.0)
+    if row[-1] >= 26:
+        signal[row >= 26] = _carry_on(state.signal, macd_line[row >= 26], 0.2)
+
+    diff = np.diff(close, prepend=state.close if before else close[0])
+    gain = _carry_on(state.gain, np.maximum(diff, 0.0), 1.0 / 14.0)
+    loss = _carry_on(state.loss, np.maximum(-diff, 0.0), 1.0 / 14.0)
     with np.errstate(divide="ignore", invalid="ignore"):
         rsi = np.where(loss == 0.0, 100.0, 100.0 - 100.0 / (1.0 + gain / loss))
 
+    state.ranges = [*state.ranges, *true_range[:max(0, 14 - before)].tolist()]
     atr = np.zeros(n)
-    if n >= 14:
-        seeded = np.concatenate([[np.mean(true_range[:14])], np.asarray(true_range[14:], dtype=float)])
-        atr[13:] = smooth(seeded, 1.0 / 14.0)
-
+    if before >= 14:
+        atr = _carry_on(state.atr, true_range, 1.0 / 14.0)
+    elif row[-1] >= 14:
+        atr[row >= 14] = smooth(np.append(np.mean(state.ranges), true_range[row > 14]), 1.0 / 14.0)
+
+    state.rows, state.close = int(row[-1]), float(close[-1])
+    state.ema_12, state.ema_26, state.signal = float(ema12[-1]), float(ema26[-1]), float(signal[-1])
+    state.gain, state.loss, state.atr = float(gain[-1]), float(loss[-1]), float(atr[-1])
+    shown = np.where(row >= 34, signal, np.nan)
+    macd = np.where(row >= 26, macd_line, np.nan)
     return {
-        "ema_12": _hide_before(ema12, 12),
-        "ema_26": _hide_before(ema26, 26),
+        "ema_12": np.where(row >= 12, ema12, np.nan),
+        "ema_26": np.where(row >= 26, ema26, np.nan),
         "macd": macd,
-        "macd_signal": signal,
-        "macd_histogram": macd - signal,
-        "rsi_14": _hide_before(rsi, 14),
+        "macd_signal": shown,
+        "macd_histogram": macd - shown,
+        "rsi_14": np.where(row >= 14, rsi, np.nan),
         "atr_14": atr,
     }
 
 
 def _apply_to_group(pdf: pd.DataFrame) -> pd.DataFrame:
     pdf = pdf.sort_values("ts", kind="mergesort").reset_index(drop=True)
-    values = indicator_recurrences(pdf["close"].to_numpy(dtype=float), pdf["true_range"].to_numpy(dtype=float))
+    values = continue_recurrences(IndicatorState(), pdf["close"].to_numpy(dtype=float), pdf["true_range"].to_numpy(dtype=float))
     return pdf.assign(**values)
 
 

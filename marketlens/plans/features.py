@@ -14,7 +14,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.functions.numeric import nan_to_null, to_decimal, truncate_long
+from marketlens.functions.numeric import to_decimal, truncate_long
 from marketlens.functions.timefns import ts_lit
 from marketlens.operators.recurrences import add_recurrences
 from marketlens.operators.sector import index_return, peer_mean_return, with_index_close
@@ -38,22 +38,16 @@ TECHNICAL = ["sma_5", "sma_20", "sma_50", "ema_12", "ema_26", "macd", "macd_sign
 FEATURE_COLUMNS = [f.name for f in FEATURES.fields][3:]
 
 
-def technical_frame(bars: DataFrame) -> DataFrame:
-    """All per-symbol indicators as doubles (sector columns excluded), one row per bar."""
-    df = bars_as_double(bars)
-    df = add_true_range(add_obv(add_volume_features(add_returns(add_moving_averages(df)))))
-    df = add_regime(df)
-    return add_recurrences(df)
-
-
 RECURSIVE = {"ema_12", "ema_26", "macd", "macd_signal", "macd_histogram", "rsi_14", "atr_14"}
 SECTOR = {"relative_strength_sector", "correlation_index", "correlation_peers"}
 
 
 def feature_frame(bars: DataFrame, listings: DataFrame, peer_links: DataFrame,
-                  with_peers: bool = True, columns: list[str] | None = None) -> DataFrame:
+                  with_peers: bool = True, columns: list[str] | None = None, symbols: DataFrame | None = None) -> DataFrame:
     """Features as doubles, plus avg_peer_return, for every bar of every symbol.
 
+    With `symbols`, only theirs; all others only serve as index or peer.
+
     `columns` names the features a caller needs; the sector joins and the
     recurrence pass run only when one of their features is needed, since
     column pruning cannot reach through the grouped pandas pass.
@@ -61,11 +55,11 @@ def feature_frame(bars: DataFrame, listings: DataFrame, peer_links: DataFrame,
     need = set(columns or FEATURE_COLUMNS)
     sector = bool(need & SECTOR)
     base = bars_as_double(bars)
-    df = base
+    df = own = base if symbols is None else base.join(symbols, "symbol", "left_semi")
     if sector:
-        df = with_index_close(base, listings, base)
+        df = with_index_close(own, listings, base)
         if with_peers and "correlation_peers" in need:
-            df = df.join(peer_mean_return(base, peer_links, base), ["symbol", "ts"], "left")
+            df = df.join(peer_mean_return(own, peer_links, base), ["symbol", "ts"], "left")
         else:
             df = df.withColumn("avg_peer_return", F.lit(None).cast("double"))
     df = add_returns(add_moving_averages(df))
@@ -150,10 +144,6 @@ def load_features(spark: SparkSession, root: str, as_of: datetime | None = None,
     return feature_table(bars, listings, peers, as_of, days_back, version, columns)
 
 
-def double_columns(frame: DataFrame, names: list[str]) -> DataFrame:
-    return frame.select("symbol", "ts", *[nan_to_null(F.col(n).cast("double")).alias(n) for n in names])
-
-
 def run_feature_table(spark: SparkSession, root: str, as_of=None, days_back: float | None = 365,
                       version: str = FEATURE_VERSION) -> DataFrame:
     bars, listings, peers = load_inputs(spark, root)
