@@ -12,13 +12,14 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.operators.arima import SEASON, difference, fit_css, forecast_path, interval, residuals
-from marketlens.plans.features import in_lookback, load_inputs
+from marketlens.plans.features import in_lookback
 from marketlens.settings import as_utc
 
+ORDER = {"order": [2, 1, 2], "seasonal_order": [1, 1, 1, SEASON]}
 TRAIN_RATIO = 0.8
 MIN_TRAIN_ROWS = 30
 TAIL = 2 * SEASON + 2
@@ -26,7 +27,7 @@ TAIL = 2 * SEASON + 2
 FIT_SCHEMA = (
     "symbol string, status string, ar1 double, ar2 double, ma1 double, ma2 double, sar1 double, sma1 double, "
     "sigma2 double, train_rmse double, train_mae double, val_rmse double, val_mae double, "
-    "directional_accuracy double, n_train int, train_end timestamp, y_tail array<double>, w_tail array<double>, "
+    "directional_accuracy double, n_train int, train_start timestamp, train_end timestamp, y_tail array<double>, w_tail array<double>, "
     "e_tail array<double>"
 )
 FIT_COLUMNS = ["symbol", "status", "ar1", "ar2", "ma1", "ma2", "sar1", "sma1", "sigma2", "train_rmse",
@@ -44,15 +45,23 @@ def path_direction_accuracy(actual: np.ndarray, last_train: float, forecast: np.
 
 
 def _fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
+    """One symbol's row; a series that can't be fitted gets the status `failed` and doesn't stop the others."""
     pdf = pdf.sort_values("ts", kind="mergesort")
+    try:
+        row = _fit_series(pdf)
+    except (ArithmeticError, ValueError, np.linalg.LinAlgError):
+        row = None
+    if row is None or not np.isfinite([v for v in row.values() if isinstance(v, float)]).all():
+        row = {"symbol": pdf["symbol"].iloc[0], "status": "failed"}
+    return pd.DataFrame([{c: row.get(c) for c in FIT_SCHEMA_NAMES}])
+
+
+def _fit_series(pdf: pd.DataFrame) -> dict:
     symbol = pdf["symbol"].iloc[0]
     y = pdf["close"].to_numpy(dtype=float)
     n_train = int(math.floor(len(y) * TRAIN_RATIO))
-    row = {c: None for c in FIT_SCHEMA_NAMES}
-    row.update(symbol=symbol, n_train=n_train)
     if n_train < MIN_TRAIN_ROWS:
-        row["status"] = "too_short"
-        return pd.DataFrame([row])
+        return {"symbol": symbol, "n_train": n_train, "status": "too_short"}
     train, hold = y[:n_train], y[n_train:]
     w = difference(train)
     params = fit_css(w)
@@ -60,16 +69,15 @@ def _fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
     sigma2 = float(np.mean(e ** 2))
     path = forecast_path(params, train, w, e, len(hold))
     err = path - hold
-    row.update(
-        status="ok", ar1=params[0], ar2=params[1], ma1=params[2], ma2=params[3], sar1=params[4], sma1=params[5],
+    return dict(
+        symbol=symbol, n_train=n_train, status="ok", ar1=params[0], ar2=params[1], ma1=params[2], ma2=params[3], sar1=params[4], sma1=params[5],
         sigma2=sigma2, train_rmse=float(np.sqrt(np.mean(e ** 2))), train_mae=float(np.mean(np.abs(e))),
         val_rmse=float(np.sqrt(np.mean(err ** 2))) if len(hold) else None,
         val_mae=float(np.mean(np.abs(err))) if len(hold) else None,
         directional_accuracy=path_direction_accuracy(hold, train[-1], path) if len(hold) else None,
-        train_end=pdf["ts"].iloc[n_train - 1],
+        train_start=pdf["ts"].iloc[0], train_end=pdf["ts"].iloc[n_train - 1],
         y_tail=train[-TAIL:].tolist(), w_tail=w[-TAIL:].tolist(), e_tail=e[-TAIL:].tolist(),
     )
-    return pd.DataFrame([row])
 
 
 FIT_SCHEMA_NAMES = [part.strip().split(" ")[0] for part in FIT_SCHEMA.split(", ")]
@@ -85,10 +93,6 @@ def sarima_fits(bars: DataFrame, as_of=None, days_back: int = 730) -> DataFrame:
     return spread.groupBy("symbol").applyInPandas(_fit_group, FIT_SCHEMA)
 
 
-def train_baseline(bars: DataFrame, as_of=None, days_back: int = 730) -> DataFrame:
-    return sarima_fits(bars, as_of, days_back).select(*FIT_COLUMNS)
-
-
 def _forecast_batches(steps: int, z: float):
     def run(batches):
         for pdf in batches:
@@ -109,13 +113,3 @@ def sarima_forecast(fits: DataFrame, steps: int = 5, z: float = 1.96) -> DataFra
     ok = fits.where(F.col("status") == "ok")
     return ok.mapInPandas(_forecast_batches(steps, z),
                           "symbol string, step int, forecast double, lower double, upper double")
-
-
-def run_train_baseline(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    bars, _, _ = load_inputs(spark, root)
-    return train_baseline(bars, as_of)
-
-
-def run_sarima_forecast(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    bars, _, _ = load_inputs(spark, root)
-    return sarima_forecast(sarima_fits(bars, as_of))

@@ -2,7 +2,7 @@
 
 import math
 
-from marketlens.plans import ledger, sarima
+from marketlens.plans import ledger, models
 from marketlens.sources.tables import read_table
 from tests.conftest import data_root
 
@@ -29,10 +29,10 @@ def test_error_quantiles_within_rank_bound(spark):
 
 def test_sarima_forecast_laws(spark):
     root = data_root("sf0.01")
-    fits = sarima.run_train_baseline(spark, root).collect()
+    fits = models.run_train_baseline(spark, root).collect()
     ok = {r["symbol"] for r in fits if r["status"] == "ok"}
     assert all(r["ar1"] is None for r in fits if r["status"] == "too_short")
-    rows = sarima.run_sarima_forecast(spark, root).collect()
+    rows = models.run_sarima_forecast(spark, root).collect()
     assert {r["symbol"] for r in rows} == ok
     by_symbol = {}
     for r in rows:

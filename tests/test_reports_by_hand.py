@@ -1,25 +1,14 @@
 """Peer suggestions, missing sessions and input drift on small made-up tables with known results."""
 
-from datetime import datetime, timedelta, timezone
+from datetime import timedelta
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from marketlens.plans.drift import input_drift
 from marketlens.plans.peers import suggest_peers
 from marketlens.plans.sessions import missing_sessions
 from marketlens.plans.training import MODEL_INPUTS
-from marketlens.sources.schemas import BARS
-
-START = datetime(2026, 3, 2, tzinfo=timezone.utc)
-
-
-def _bars(spark, closes):
-    """Bars of {symbol: {day number: close}}."""
-    rows = [(s, START + timedelta(days=d), float(c)) for s, days in closes.items() for d, c in days.items()]
-    bars = spark.createDataFrame(rows, "symbol string, ts timestamp, close double")
-    others = {f.name: F.lit(None) if f.name == "source" else F.col("close") for f in BARS.fields if f.name not in ("symbol", "ts")}
-    return bars.withColumns(others).select(*(F.col(f.name).cast(f.dataType).alias(f.name) for f in BARS.fields))
+from tests.helpers import START, made_bars
 
 
 def test_missing_sessions_by_hand(spark):
@@ -29,7 +18,7 @@ def test_missing_sessions_by_hand(spark):
     sent = [("C", "2026-03-05", 0), ("C", " 2026-03-05 00:00:00", 0), ("C", "2026-03-05", 999), ("C", "2026-03-06", 0), ("C", "N/A", 0),
             ("D", "2026-03-07", 0), ("D", "2026-03-08", 0), ("A", "2026-03-05", 0)]
     feed = spark.createDataFrame([(s, t, START + timedelta(days=d)) for s, t, d in sent], "symbol string, session string, fetched_at timestamp")
-    got = missing_sessions(_bars(spark, {s: dict.fromkeys(d, 10) for s, d in days.items()}), feed).collect()
+    got = missing_sessions(made_bars(spark, {s: dict.fromkeys(d, 10) for s, d in days.items()}), feed).collect()
     assert sorted((r.symbol, r.gap_start.day, r.gap_end.day, r.sessions, r.rejected_rows) for r in got) == [
         ("C", 5, 5, 1, 2), ("D", 3, 3, 1, 0), ("D", 7, 8, 2, 2), ("^ALONE", 5, 11, 4, 0)]
 
@@ -59,7 +48,7 @@ def test_peers_equal_a_comparison_of_every_two(spark):
                 found.append((-round(float(np.corrcoef(x, y)[0, 1]), 9), p, len(both)))
         want += [(s, rank, p, -c, n, (s, p) == ("S01", "S02")) for rank, (c, p, n) in enumerate(sorted(found)[:4], 1)]
     for block in (512, 4):
-        got = suggest_peers(_bars(spark, closes), listings, links, as_of="2026-12-31", block=block)
+        got = suggest_peers(made_bars(spark, closes), listings, links, as_of="2026-12-31", block=block)
         assert sorted(map(tuple, got.collect())) == want
 
 
