@@ -34,8 +34,13 @@ from marketlens.llm.skew import join_counted
 from marketlens.llm.staging import staged
 from marketlens.llm.words import text_bytes
 
-# Aligned windows kept between batches, and the tokens in them; beyond either the store starts anew.
-WINDOWS, WINDOW_TOKENS = 200_000, 4_000_000
+# Aligned windows kept between batches, and the links in them; beyond either the store starts anew.
+WINDOWS, WINDOW_LINKS = 200_000, 4_000_000
+BATCH_BYTES = 2_000_000
+# Stands between the two sides of a window.
+MARK = 0xFFFFFFFF
+# What follows an id: another of its side, the other side, another group, or the next window.
+AFTER = ",|;\n"
 ALIGNED = ("number long, doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, groups string, "
            "pairs array<long>, times array<long>")
 
@@ -84,13 +89,14 @@ class Aligner:
         self.a = Vocabulary(tokens)
         pieces = np.split(self.second.bytes, self.second.places[1:])
         self.b = Vocabulary([x.tobytes() for x in pieces])
+        self.written = [f"{i}{x}" for i in range(max(len(self.a.sizes), len(self.b.sizes))) for x in AFTER]
         self._clear()
 
     def _clear(self) -> None:
         self.index: dict[bytes, int] = {}
         self.texts: list[str] = []
-        self.links: list[np.ndarray] = []
-        self.tokens = 0
+        # Links of all windows in a row; a window's first, their number, and its number of groups.
+        self.links = self.starts = self.sizes = self.groups = np.empty(0, np.int64)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, ...]:
         """Ids and their number per text by both tokenizers; none for texts that either doesn't spell out."""
@@ -126,65 +132,71 @@ class Aligner:
         cut_a, cut_b = np.flatnonzero(leads_a)[at_a] + 1, np.flatnonzero(leads_b)[at_b] + 1
         size_a, size_b = np.diff(cut_a, prepend=0), np.diff(cut_b, prepend=0)
         bounds = np.concatenate([[0], np.cumsum(size_a + size_b + 1)])
-        ids = np.full(bounds[-1], 0xFFFFFFFF, np.uint32)
+        ids = np.full(bounds[-1], MARK, np.uint32)
         ids[flat(bounds[:-1], size_a)] = a
         ids[flat(bounds[:-1] + size_a + 1, size_b)] = b
         keys = pa.Array.from_buffers(pa.large_binary(), len(size_a), [None, pa.py_buffer(bounds * 4), pa.py_buffer(ids)])
         return keys, np.diff(np.searchsorted(cut_a, np.concatenate([[0], np.cumsum(n_a)]), "right"))
 
-    def align(self, key: bytes) -> tuple[str, np.ndarray]:
-        """A window's groups as `a1,a2|b1;a3|b2` and its links as numbers that stand for id pairs."""
-        ids = np.frombuffer(key, np.uint32)
-        border = int(np.flatnonzero(ids == 0xFFFFFFFF)[0])
-        a, b = ids[:border].astype(np.int64), ids[border + 1:].astype(np.int64)
+    def align(self, windows: list[bytes]) -> None:
+        """Store each window's groups as `a1,a2|b1;a3|b2`, and its links as numbers that stand for id pairs.
+
+        Both sides of a window have the same bytes, so all windows are aligned at once, one after the other.
+        """
+        ids = np.frombuffer(b"".join(windows), np.uint32).astype(np.int64)
+        ends = np.cumsum([len(x) // 4 for x in windows])
+        window = np.repeat(np.arange(len(windows)), np.diff(ends, prepend=0))
+        border = np.flatnonzero(ids == MARK)
+        first, second = np.arange(len(ids)) < border[window], np.arange(len(ids)) > border[window]
+        a, b, owner = ids[first], ids[second], window[first]
         ends_a, ends_b = np.cumsum(self.a.sizes[a]), np.cumsum(self.b.sizes[b])
         # A token is linked with all from the first that ends after its start to the first that ends at or after its end.
         low = np.searchsorted(ends_b, ends_a - self.a.sizes[a], "right")
         counts = np.searchsorted(ends_b, ends_a, "left") - low + 1
         links = np.repeat(a, counts) * len(self.b.sizes) + b[flat(low, counts)]
-        _, stop_a, stop_b = np.intersect1d(ends_a, ends_b, assume_unique=True, return_indices=True)
-        a, b, text, i, j = a.tolist(), b.tolist(), [], 0, 0
-        for x, y in zip((stop_a + 1).tolist(), (stop_b + 1).tolist()):
-            text.append(",".join(map(str, a[i:x])) + "|" + ",".join(map(str, b[j:y])))
-            i, j = x, y
-        return ";".join(text), links
+        sizes = np.bincount(owner, counts, len(windows)).astype(np.int64)
+        _, last_a, last_b = np.intersect1d(ends_a, ends_b, assume_unique=True, return_indices=True)
+        # Each group's ids of the first side, then those of the second, with what follows each id.
+        after_a, after_b = np.zeros(len(a), np.int64), np.zeros(len(b), np.int64)
+        after_a[last_a], after_b[last_b] = 1, np.where(np.diff(owner[last_a], append=-1) == 0, 2, 3)
+        place_a = np.arange(len(a)) + np.append(0, last_b + 1)[np.searchsorted(last_a, np.arange(len(a)))]
+        place_b = np.arange(len(b)) + (last_a + 1)[np.searchsorted(last_b, np.arange(len(b)))]
+        codes = np.empty(len(a) + len(b), np.int64)
+        codes[place_a], codes[place_b] = a * len(AFTER) + after_a, b * len(AFTER) + after_b
+        self.texts += "".join(map(self.written.__getitem__, codes.tolist())).split(AFTER[3])[:-1]
+        self.starts = np.append(self.starts, len(self.links) + np.cumsum(sizes) - sizes)
+        self.sizes = np.append(self.sizes, sizes)
+        self.groups = np.append(self.groups, np.bincount(owner[last_a], minlength=len(windows)))
+        self.links = np.append(self.links, links)
 
     def entries(self, keys: pa.Array) -> np.ndarray:
         """Places of the windows in the store; new ones are aligned first."""
-        if len(self.index) > WINDOWS or self.tokens > WINDOW_TOKENS:
+        if len(self.index) > WINDOWS or len(self.links) > WINDOW_LINKS:
             self._clear()
         coded = keys.dictionary_encode()
-        places = []
-        for key in coded.dictionary.to_pylist():
-            place = self.index.get(key)
-            if place is None:
-                place = self.index[key] = len(self.texts)
-                text, links = self.align(key)
-                self.texts.append(text)
-                self.links.append(links)
-                self.tokens += len(key) // 4
-            places.append(place)
-        return np.array(places, np.int64)[coded.indices.to_numpy()]
+        distinct = coded.dictionary.to_pylist()
+        new = [x for x in distinct if x not in self.index]
+        if new:
+            self.index.update(zip(new, range(len(self.index), len(self.index) + len(new))))
+            self.align(new)
+        return np.fromiter(map(self.index.__getitem__, distinct), np.int64, len(distinct))[coded.indices.to_numpy()]
 
     def aligned(self, texts: pa.Array, whole_groups: bool) -> dict[str, object]:
         """The columns of a batch of texts: sizes, groups and distinct links with how often each occurs."""
         a, n_a, b, n_b = self.encode(texts)
         keys, windows = self.windows(a, n_a, b, n_b) if len(a) else (None, np.zeros(len(texts), np.int64))
         entry = self.entries(keys) if len(a) else np.empty(0, np.int64)
-        used, place = np.unique(entry, return_inverse=True)
-        own = [self.links[i] for i in used]
-        sizes = np.array([len(x) for x in own], np.int64)
-        groups = np.array([self.texts[i].count("|") for i in used], np.int64)
+        sizes = self.sizes[entry]
         owner = np.repeat(np.arange(len(texts)), windows)
-        links = np.concatenate([np.empty(0, np.int64), *own])[flat((np.cumsum(sizes) - sizes)[place], sizes[place])]
+        links = self.links[flat(self.starts[entry], sizes)]
         span = len(self.a.sizes) * len(self.b.sizes)
-        distinct, times = np.unique(np.repeat(owner, sizes[place]) * span + links, return_counts=True)
+        distinct, times = np.unique(np.repeat(owner, sizes) * span + links, return_counts=True)
         bounds = pa.array(np.searchsorted(distinct, np.arange(len(texts) + 1) * span), pa.int32())
         ends = np.cumsum(windows)
         spelled = [";".join(map(self.texts.__getitem__, entry[i:j].tolist())) for i, j in zip(ends - windows, ends)]
         return {
-            "n_a": n_a, "n_b": n_b, "n_groups": np.bincount(owner, groups[place], len(texts)).astype(np.int64),
-            "n_links": np.bincount(owner, sizes[place], len(texts)).astype(np.int64),
+            "n_a": n_a, "n_b": n_b, "n_groups": np.bincount(owner, self.groups[entry], len(texts)).astype(np.int64),
+            "n_links": np.bincount(owner, sizes, len(texts)).astype(np.int64),
             "groups_sha256": [hashlib.sha256(x.encode()).hexdigest() if x else "" for x in spelled],
             "groups": pa.array(spelled if whole_groups else [None] * len(texts), pa.string()),
             "pairs": pa.ListArray.from_arrays(bounds, pa.array(distinct % span)),
@@ -205,7 +217,7 @@ def align_tokens(docs: DataFrame, byte_level: str, piece_model: str, whole_group
     """
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pair, place = aligner(byte_level, piece_model), TaskContext.get().partitionId() << 40
-        for batch in text_batches(batches):
+        for batch in text_batches(batches, BATCH_BYTES):
             columns = pair.aligned(batch.column("text"), whole_groups)
             yield pa.RecordBatch.from_pydict(
                 {"number": place + np.arange(batch.num_rows), "doc_id": batch.column("doc_id")} | columns)
