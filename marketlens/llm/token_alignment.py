@@ -37,6 +37,8 @@ from marketlens.llm.words import text_bytes
 # Aligned windows kept between batches, and the links in them; beyond either the store starts anew.
 WINDOWS, WINDOW_LINKS = 200_000, 4_000_000
 BATCH_BYTES = 2_000_000
+# Distinct id pairs that may be broadcast (about 40 MB); a larger table is joined by shuffle.
+BROADCAST_PAIRS = 1_000_000
 # Stands between the two sides of a window.
 MARK = 0xFFFFFFFF
 # What follows an id: another of its side, the other side, another group, or the next window.
@@ -235,7 +237,7 @@ def link_counts(aligned: DataFrame, pieces: int) -> DataFrame:
     return counts.join(F.broadcast(most), "b").withColumn("best", F.col("times") == F.col("most")).drop("most")
 
 
-def compare_tokenizers(docs: DataFrame, byte_level: str, piece_model: str) -> DataFrame:
+def compare_tokenizers(docs: DataFrame, byte_level: str, piece_model: str, broadcast_pairs: int = BROADCAST_PAIRS) -> DataFrame:
     """Per text, the size of its alignment and how usual its links are in the whole corpus.
 
     n_best counts the links whose pair is the most frequent one of its second id
@@ -245,8 +247,11 @@ def compare_tokenizers(docs: DataFrame, byte_level: str, piece_model: str) -> Da
     counts = staged(link_counts(aligned, piece_encoder(piece_model).model.get_piece_size()), "counts")
     links = aligned.select("number", F.explode(F.arrays_zip("pairs", "times")).alias("link")).select(
         "number", F.col("link.pairs").alias("pair"), F.col("link.times").alias("own"))
-    total = counts.agg(F.sum("rows")).first()[0] or 0
-    sums = join_counted(links, counts.select("pair", "times", "rows", "best"), "pair", "rows", total).groupBy("number").agg(
+    size = counts.agg(F.count("*").alias("pairs"), F.sum("rows").alias("rows")).first()
+    known = counts.select("pair", "times", "rows", "best")
+    joined = links.join(F.broadcast(known), "pair") if size["pairs"] <= broadcast_pairs else \
+        join_counted(links, known, "pair", "rows", size["rows"])
+    sums = joined.groupBy("number").agg(
         F.sum(F.when(F.col("best"), F.col("own")).otherwise(0)).alias("n_best"), F.sum(F.col("own") * F.col("times")).alias("count_sum"))
     return aligned.join(sums, "number", "left").select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", F.coalesce("n_best", F.lit(0)).alias("n_best"),

@@ -70,7 +70,9 @@ def test_alignment_equals_a_walk(spark, vocabularies):
     want = [(doc_id, len(a), len(b), len(groups), len(links), sum(counts[x] == best[x[1]] for x in links), sum(counts[x] for x in links),
              hashlib.sha256(";".join(groups).encode()).hexdigest() if a else "")
             for (doc_id, _), (a, b, groups, links) in zip(rows, found)]
-    assert sorted(map(tuple, compare_tokenizers(docs, *vocabularies).collect()), key=str) == sorted(want, key=str)
+    for broadcast_pairs in (1000, 0):
+        got = compare_tokenizers(docs, *vocabularies, broadcast_pairs=broadcast_pairs)
+        assert sorted(map(tuple, got.collect()), key=str) == sorted(want, key=str)
     assert sum(not r[1] for r in want) == 3  # no text twice, and the one with a mark that the model reads as a space
     whole = align_tokens(docs, *vocabularies, whole_groups=True).select("groups").collect()
     assert sorted(r.groups for r in whole) == sorted(";".join(groups) for _, _, groups, _ in found)
