@@ -10,6 +10,7 @@ passed to the tokenizer whole.
 
 from __future__ import annotations
 
+import ctypes
 import os
 
 import numpy as np
@@ -20,6 +21,9 @@ import pyarrow.compute as pc
 LEXICON_WORDS = 200_000
 # Text bytes encoded at a time (a longer text is a batch of its own).
 BATCH_BYTES = 4_000_000
+# Arrays from this size on get memory pages of their own, which go back to the system when they are freed.
+OWN_PAGES_BYTES = 1 << 20
+_OWN_PAGES = -3  # M_MMAP_THRESHOLD in malloc.h
 
 _SPACE, _BREAK, _LETTER, _OTHER, _WIDE = range(5)
 _CLASS = np.full(256, _OTHER, np.uint8)
@@ -41,6 +45,19 @@ def encoder(path: str) -> "WordEncoder":
 def free_encoders() -> None:
     """Drop the encoders that earlier tasks left in this Python worker, for tasks that need the memory themselves."""
     _ENCODERS.clear()
+    return_memory()
+
+
+def return_memory() -> None:
+    """Give freed memory back to the system, now and from here on as soon as a large array is freed.
+
+    Python workers outlive their tasks.  By default, the GNU C library keeps what
+    they freed, which an executor's memory limit counts as used.
+    """
+    library = ctypes.CDLL(None)
+    if hasattr(library, "mallopt") and hasattr(library, "malloc_trim"):
+        library.mallopt(_OWN_PAGES, OWN_PAGES_BYTES)
+        library.malloc_trim(0)
 
 
 class WordEncoder:

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.llm.encoding import text_batches
+from marketlens.llm.encoding import free_encoders, text_batches
 from marketlens.llm.ngram_join import BROADCAST_KEYS, shingles
 from marketlens.llm.staging import staged
 from marketlens.llm.words import mix, split_words, steps
@@ -115,6 +115,7 @@ def _texts(docs: DataFrame) -> DataFrame:
     chosen about as often as one other document, however large it is.
     """
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_encoders()
         for batch in text_batches(batches, BATCH_BYTES):
             found = sketches(batch.column("text"))
             # An empty range becomes the highest number, which is -1 as a long.

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from marketlens.llm.encoding import encoder, text_batches
+from marketlens.llm.encoding import encoder, return_memory, text_batches
 from marketlens.llm.staging import staged
 
 CAPACITY = 2048
@@ -39,6 +39,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = C
     piece with the end id.  Repeated rows give repeated pieces.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return_memory()
         words = encoder(tokenizer)
         for batch in text_batches(batches, BATCH_BYTES):
             ids, counts = words.encode(batch.column("text"))

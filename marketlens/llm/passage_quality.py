@@ -137,6 +137,7 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "quality", sample_rows:
     bounded sample.  Without labelled rows every text scores one half.
     """
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_encoders()
         for batch in text_batches(batches, BATCH_BYTES):
             rows, first = passages(batch.column("text"))
             bags = [rows[i:j].astype(np.float32).tobytes() for i, j in zip(first, first[1:])]

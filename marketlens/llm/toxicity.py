@@ -94,6 +94,7 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", sample_rows: i
     sample.  Without labelled rows every text scores one half.
     """
     def slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_encoders()
         for batch in text_batches(batches, BATCH_BYTES):
             owner, slot = terms(batch.column("text"))
             marks = batch.column("label").to_numpy(zero_copy_only=False)
