@@ -65,6 +65,19 @@ def test_train_save_reload_and_score(spark, matrix, tmp_path):
     assert 0 < len(reg["feature_importance"]) <= 10
 
 
+def test_trees_are_fitted_on_written_rows_in_few_tasks(matrix, tmp_path, monkeypatch):
+    seen, fit = [], boosted.GBTRegressor.fit
+
+    def spy(self, rows):
+        seen.append((rows.rdd.getNumPartitions(), rows._jdf.queryExecution().toString()))
+        return fit(self, rows)
+
+    monkeypatch.setattr(boosted.GBTRegressor, "fit", spy)
+    boosted.train_boosted(matrix.repartition(6), str(tmp_path / "model"), params={"maxIter": 1})
+    (tasks, plan), = seen
+    assert tasks == 1 and "Window" not in plan
+
+
 def _simulate(params, n, seed):
     rng = np.random.default_rng(seed)
     e = rng.normal(size=n)
