@@ -58,6 +58,8 @@ def test_token_files_hold_what_the_tokenizer_gives(spark, docs, nothing, tokeniz
 def test_packing_fills_sequences_without_gaps(docs, nothing, tokenizer_dir):
     path = os.path.join(tokenizer_dir, "byte_bpe_50k.json")
     cut = packing.token_pieces(docs, path, 0, capacity=64)
+    smaller = packing.token_pieces(docs, path, 0, capacity=64, batch_bytes=200, words=3)
+    assert smaller.exceptAll(cut).isEmpty() and smaller.count() == cut.count()
     rows = packing.pack(cut, capacity=64, partition_pieces=20).toPandas().sort_values(["sequence_id", "offset"])
     assert len(rows) == cut.count() and rows.groupby("sequence_id").length.sum().max() <= 64
     assert (rows.offset == rows.groupby("sequence_id").length.cumsum() - rows.length).all()
